@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import DAY_MICROS, key_text, week_start
 from tidemark.operators import grids, ingest, marts, validation
+from tidemark.operators.profiling import quantiles
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY
 from tidemark.plans.sql_common import (
@@ -117,18 +118,15 @@ def approx_distinct_sources(spark: SparkSession, folder: str, relative_sd: float
     )
 
 
-def approx_lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 99th percentile of arrival delay (seconds) per category, copies included."""
+def approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 99th percentile arrival delay (seconds) per category, copies included."""
     inputs = Inputs(spark, folder)
     tagged = validation.validate_readings(
         inputs.readings.select("reading_id", "category", "event_time", "ingested_at"), inputs.categories)
-    rows = tagged.where(F.col("status").isin("ok", "out_of_range"))
+    rows = tagged.where(F.col("status").isin("ok", "out_of_range")).withColumnRenamed("category_clean", "cat")
     delay = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return rows.groupBy(F.col("category_clean").alias("category")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile_approx(delay, 0.5, accuracy).cast("double").alias("p50_delay_seconds"),
-        F.percentile_approx(delay, 0.99, accuracy).cast("double").alias("p99_delay_seconds"),
-    )
+    out = quantiles(rows, ["cat"], delay, {"p50_delay_seconds": 0.5, "p99_delay_seconds": 0.99}, "n_rows")
+    return out.select(F.col("cat").alias("category"), "n_rows", "p50_delay_seconds", "p99_delay_seconds")
 
 
 def late_affected_partitions(spark: SparkSession, folder: str, slack_minutes: int = 60,

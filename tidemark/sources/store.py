@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         if configured:
             configured = os.path.dirname(configured.rstrip("/"))
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     master = spark.sparkContext.master
     if not master.startswith("local"):
