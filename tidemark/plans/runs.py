@@ -100,28 +100,64 @@ WHERE e.asset = 'external_weekly_data' AND e.status = 'SUCCESS'
 GROUP BY e.run_id, e.partition_date, e.static_partition HAVING count(DISTINCT s.partition_date) < 7
 """
 
-# Input partitions of every partition, by the asset graph, for the staleness checks.
-_EDGES = """
-WITH edges(up, down) AS (VALUES ('daily_raw_data', 'stg_daily_raw_data'), ('stg_daily_raw_data', 'mart_daily_data'),
-  ('mart_daily_data', 'external_daily_data'), ('weekly_raw_data', 'stg_weekly_raw_data'),
-  ('stg_weekly_raw_data', 'mart_weekly_data'), ('mart_weekly_data', 'external_weekly_data')),
+# The asset graph in SQL: a fact of each partition carried to the partitions downstream of it.
+def _downstream_sql(facts: str, cols: str) -> str:
+    return f"""
+  SELECT e.down AS asset, f.partition_date, f.static_partition, {cols} FROM {facts} f JOIN edges e ON e.up = f.asset
+  UNION ALL
+  SELECT 'mart_weekly_data', strftime(CAST(substr(f.partition_date, 1, 10) AS DATE) - o, '%Y-%m-%d') || ' 00:00:00',
+         f.static_partition, {cols}
+  FROM {facts} f, (SELECT CAST(range AS INTEGER) AS o FROM range(0, 7)) r
+  WHERE f.asset = 'stg_daily_raw_data'
+    AND (dayofweek(CAST(substr(f.partition_date, 1, 10) AS DATE) - o) = 2
+         OR (strftime(CAST(substr(f.partition_date, 1, 10) AS DATE) - o, '%Y-%m-%d') || ' 00:00:00', f.static_partition)
+            IN (SELECT (partition_date, static_partition) FROM named_weeks))"""
+
+
+_GRAPH = """
+WITH RECURSIVE edges(up, down) AS (VALUES ('daily_raw_data', 'stg_daily_raw_data'),
+  ('stg_daily_raw_data', 'mart_daily_data'), ('mart_daily_data', 'external_daily_data'),
+  ('weekly_raw_data', 'stg_weekly_raw_data'), ('stg_weekly_raw_data', 'mart_weekly_data'),
+  ('mart_weekly_data', 'external_weekly_data')),
 succ AS (SELECT asset, partition_date, static_partition, max(finished_at) AS t
          FROM load_runs WHERE status = 'SUCCESS' GROUP BY ALL),
+latest AS (SELECT asset, partition_date, static_partition, arg_max(status, (started_at, run_id)) AS st
+           FROM load_runs GROUP BY ALL),
 named_weeks AS (SELECT DISTINCT partition_date, static_partition FROM load_runs WHERE asset LIKE '%weekly%'),
-inp AS (
-  SELECT e.down AS asset, s.partition_date, s.static_partition, s.t FROM succ s JOIN edges e ON e.up = s.asset
-  UNION ALL
-  SELECT 'mart_weekly_data', strftime(CAST(substr(s.partition_date, 1, 10) AS DATE) - o, '%Y-%m-%d') || ' 00:00:00',
-         s.static_partition, s.t
-  FROM succ s, (SELECT CAST(range AS INTEGER) AS o FROM range(0, 7)) r
-  WHERE s.asset = 'stg_daily_raw_data'
-    AND (dayofweek(CAST(substr(s.partition_date, 1, 10) AS DATE) - o) = 2
-         OR (strftime(CAST(substr(s.partition_date, 1, 10) AS DATE) - o, '%Y-%m-%d') || ' 00:00:00', s.static_partition)
-            IN (SELECT (partition_date, static_partition) FROM named_weeks)))
 """
 
-STALE_PARTITIONS_SQL = _EDGES + """
-SELECT i.asset, i.partition_date, i.static_partition, s.t AS own_time, max(i.t) AS input_time
-FROM inp i LEFT JOIN succ s USING (asset, partition_date, static_partition)
-GROUP BY i.asset, i.partition_date, i.static_partition, s.t HAVING s.t IS NULL OR s.t < max(i.t)
+_STALE = f"""
+inp AS ({_downstream_sql('succ', 'f.t')}),
+stale AS (SELECT i.asset, i.partition_date, i.static_partition, s.t AS own_time, max(i.t) AS input_time
+          FROM inp i LEFT JOIN succ s USING (asset, partition_date, static_partition)
+          GROUP BY i.asset, i.partition_date, i.static_partition, s.t HAVING s.t IS NULL OR s.t < max(i.t))
+"""
+
+STALE_PARTITIONS_SQL = _GRAPH + _STALE + "SELECT * FROM stale"
+
+ELIGIBLE_PARTITIONS_SQL = _GRAPH + f"""
+facts AS (SELECT l.asset, l.partition_date, l.static_partition, l.st = 'SUCCESS' AS ok, s.t
+          FROM latest l LEFT JOIN succ s USING (asset, partition_date, static_partition)),
+inp AS ({_downstream_sql('facts', 'f.ok, f.t')}),
+per AS (SELECT asset, partition_date, static_partition, count(*) FILTER (WHERE ok) AS n_ok, max(t) AS input_time
+        FROM inp GROUP BY ALL),
+need(asset, n) AS (VALUES ('stg_daily_raw_data', 1), ('mart_daily_data', 1), ('external_daily_data', 1),
+  ('stg_weekly_raw_data', 1), ('mart_weekly_data', 8), ('external_weekly_data', 1))
+SELECT p.asset, p.partition_date, p.static_partition
+FROM per p JOIN need USING (asset)
+LEFT JOIN succ s USING (asset, partition_date, static_partition)
+LEFT JOIN latest l USING (asset, partition_date, static_partition)
+WHERE p.n_ok = need.n AND (s.t IS NULL OR p.input_time > s.t) AND (l.st IS NULL OR l.st <> 'STARTED')
+"""
+
+# The longest path of the asset graph has three edges, so three steps reach every descendant.
+TRANSITIVE_STALENESS_SQL = _GRAPH.replace("WITH RECURSIVE", "WITH") + _STALE + f""",
+s0 AS (SELECT asset, partition_date, static_partition, 1 AS one FROM stale),
+s1 AS (SELECT DISTINCT * FROM ({_downstream_sql('s0', 'f.one')})),
+s2 AS (SELECT DISTINCT * FROM ({_downstream_sql('s1', 'f.one')})),
+s3 AS (SELECT DISTINCT * FROM ({_downstream_sql('s2', 'f.one')})),
+closure AS (SELECT * FROM s0 UNION SELECT * FROM s1 UNION SELECT * FROM s2 UNION SELECT * FROM s3)
+SELECT DISTINCT c.asset, c.partition_date, c.static_partition,
+       CASE WHEN s.asset IS NOT NULL THEN 'direct' ELSE 'inherited' END AS reason
+FROM closure c LEFT JOIN stale s USING (asset, partition_date, static_partition)
 """
