@@ -88,7 +88,22 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None
     """Assert a Spark result equals the reference SQL, as multisets of rows, column by column."""
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing}; unexpected {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"{len(got)} rows, reference has {len(want)}; missing {missing}; unexpected {extra}")
+
+
+def write_tables(spark: SparkSession, folder: str, **tables) -> str:
+    """Write small inline tables as ``<folder>/<name>.parquet`` with the declared input schemas."""
+    from tidemark.sources import schemas
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.INPUTS[name]).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="tidemark-case-")

@@ -230,11 +230,18 @@ SELECT k.category, CAST(123 AS BIGINT) AS expected, CAST(count(pd.d) AS BIGINT)
 FROM categories k LEFT JOIN pd ON pd.c = k.category GROUP BY k.category
 """
 
+# First and current delivery per key; deliveries tied on (loaded_at, load_id) order by value, NULL lowest.
 _ORDERED = f"""
 SELECT d, c, count(*) AS n_deliveries, count(DISTINCT coalesce(CAST(value AS VARCHAR), '<null>')) AS n_values,
-       arg_min(value, (loaded_at, load_id)) AS first_value, arg_max(value, (loaded_at, load_id)) AS current_value,
+       any_value(fv) AS first_value, any_value(cv) AS current_value,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS current_loaded_at
-FROM ({_VALID_DAILY}) GROUP BY d, c
+FROM (SELECT *,
+        first_value(value) OVER (PARTITION BY d, c ORDER BY loaded_at, load_id, value NULLS FIRST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS fv,
+        first_value(value) OVER (PARTITION BY d, c ORDER BY loaded_at DESC, load_id DESC, value DESC NULLS LAST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cv
+      FROM ({_VALID_DAILY}))
+GROUP BY d, c
 """
 
 CONFLICTING_DELIVERIES_SQL = f"""

@@ -100,9 +100,11 @@ VALID_READINGS = f"""
       AND event_time < TIMESTAMPTZ '2025-09-01 00:00:00+00'
 """
 
+# Latest version per reading id; remaining ties prefer present values, field by field.
 LATEST_READINGS = """
     SELECT * FROM readings
-    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC, amount DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC, amount DESC NULLS LAST,
+        category DESC NULLS LAST, event_time DESC NULLS LAST, feed DESC NULLS LAST, source DESC NULLS LAST) = 1
 """
 
 CURRENT_READINGS = f"""
