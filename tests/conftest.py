@@ -71,7 +71,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
-    """Run reference SQL; timestamps become epoch microseconds."""
+    """Run expected-result SQL; timestamps become epoch microseconds."""
     rel = con.sql(sql)
     cols = []
     for name, dtype in zip(rel.columns, rel.types):
@@ -85,14 +85,14 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
 
 
 def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Assert a Spark result equals the reference SQL, as multisets of rows, column by column."""
+    """Assert a Spark result equals the expected-result SQL, as multisets of rows, column by column."""
     got = spark_rows(df)
     want = duck_rows(con, sql)
     if got != want:
         got_set, want_set = set(got), set(want)
         missing = [r for r in want if r not in got_set][:5]
         extra = [r for r in got if r not in want_set][:5]
-        raise AssertionError(f"{len(got)} rows, reference has {len(want)}; missing {missing}; unexpected {extra}")
+        raise AssertionError(f"{len(got)} rows, expected {len(want)}; missing {missing}; unexpected {extra}")
 
 
 def write_tables(spark: SparkSession, folder: str, **tables) -> str:

@@ -81,7 +81,7 @@ def bound_normalization(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 DAILY_GRID_SQL = """
 SELECT def_name, strftime(g, '%Y-%m-%d') || ' 00:00:00' AS partition_date, c.category AS static_partition,
        strftime(g, '%Y-%m-%d') || 'T00:00:00+00:00' AS start_time,

@@ -178,7 +178,7 @@ def restate(store: TableStore, inputs: Inputs, loaded_after: Column) -> DataFram
         out_w.select(F.lit("week").alias("grain"), "partition_date", "static_partition", "total_value", "record_count"))
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 _EXPANDED = f"""
 WITH req AS (SELECT request_id, asset, CASE WHEN asset LIKE '%weekly%' THEN 'week' ELSE 'day' END AS grain,
                     range_start, range_end, categories FROM backfill_requests WHERE range_end >= range_start),

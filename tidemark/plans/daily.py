@@ -188,7 +188,7 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(layers.MART[DAILY], STATE_SCHEMA)
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 def _raw_out(alias: str = "", days: int = 1) -> str:
     p = f"{alias}." if alias else ""
     return (f"{key_text_sql(p + 'd')} AS partition_date, {p}c AS static_partition, "

@@ -198,7 +198,7 @@ def partition_lineage(spark: SparkSession, folder: str,
                          F.col("category").alias("static_partition"), "week_partition_date")
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 RAW_FEED_VALIDATION_SQL = f"""
 SELECT 'daily' AS feed, load_id, partition_date, static_partition, loaded_at, reason FROM ({tagged_raw_sql('daily_raw', 1)})
 UNION ALL

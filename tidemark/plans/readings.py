@@ -156,7 +156,7 @@ def late_affected_partitions(spark: SparkSession, folder: str, slack_minutes: in
                             F.col("category").alias("static_partition")).agg(F.count(F.lit(1)).alias("n_late"))
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 def _raw_from(sums: str, days: int) -> str:
     return (f"SELECT {key_text_sql('d')} AS partition_date, c AS static_partition, {bound_text_sql('d')} AS start_time, "
             f"{bound_text_sql(f'd + {days}')} AS end_time, CAST(v AS BIGINT) AS value FROM ({sums})")

@@ -57,7 +57,7 @@ def run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.run_duration_quantiles(_runs(spark, folder))
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 MATERIALIZATION_STATUS_SQL = """
 SELECT asset, partition_date, static_partition, arg_max(status, (started_at, run_id)) AS latest_status,
        max(finished_at) FILTER (WHERE status = 'SUCCESS') AS last_success_at, count(*) AS n_attempts,

@@ -1,10 +1,10 @@
 """DuckDB SQL fragments that restate the row rules independently of the Spark code.
 
-They serve as reference answers in tests: each query's reference SQL is built
-from these common table expressions and compared with the Spark result over the
-same input tables, registered as views under their table names.  Weeks are
-computed with ``time_bucket`` anchored on a Tuesday, so the reference does not
-share the Spark code's weekday arithmetic.
+Each job's expected result is stated in SQL built from these common table
+expressions and compared, in the tests, with the Spark result over the same
+input tables registered as views under their table names.  Weeks are computed
+with ``time_bucket`` anchored on a Tuesday, so the SQL does not share the Spark
+code's weekday arithmetic.
 """
 
 # Instant denoted by an ISO 8601 text; no offset means UTC.

@@ -49,7 +49,7 @@ def streaming_late_detector(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_or_empty(refresh.LATE, refresh.LATE_SCHEMA).drop("window_date")
 
 
-# Reference answers in DuckDB SQL over the input tables, used by the tests.
+# Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 STREAMING_READINGS_REFRESH_SQL = f"""
 SELECT {key_text_sql('day')} AS partition_date, cc AS static_partition, CAST(sum(amount) AS BIGINT) AS value,
        count(DISTINCT reading_id) AS n_readings
