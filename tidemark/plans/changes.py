@@ -18,6 +18,7 @@ from tidemark.operators import grids, validation
 from tidemark.operators.dims import category_array
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY
+from tidemark.plans.weekly import run_full_chain
 from tidemark.plans.sql_common import (
     CURRENT_DAILY, CURRENT_WEEKLY, WEEKLY_MART, clean_sql, key_text_sql, tuesday_sql, valid_raw_sql,
 )
@@ -83,8 +84,7 @@ def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
     for grain, feed, needed in ((DAILY, inputs.daily_raw, daily_needed), (WEEKLY, inputs.weekly_raw, week_keys)):
         days = layers.LENGTH_DAYS[grain]
         tagged = validation.validate_raw(feed, inputs.categories, days)
-        store.build(layers.QUARANTINE[grain], validation.quarantine_rows(tagged, grain).withColumn(
-            "window_date", F.coalesce("window_date", F.to_date(F.lit("1970-01-01")))))
+        store.build(layers.QUARANTINE[grain], layers.quarantine_layout(tagged, grain))
         current = validation.latest_per_key(
             tagged.where(F.col("reason").isNull()).join(needed, ["window_date", "category"], "left_semi"),
             ["window_date", "category"], ["loaded_at", "load_id"], ["value"])
@@ -131,10 +131,7 @@ def late_restatement(spark: SparkSession, folder: str,
     early = Inputs(spark, folder)
     early.daily_raw = inputs.daily_raw.where(F.col("loaded_at") <= cut)
     early.weekly_raw = inputs.weekly_raw.where(F.col("loaded_at") <= cut)
-    from tidemark.plans.daily import run_daily_chain
-    from tidemark.plans.weekly import run_weekly_chain
-    run_daily_chain(store, early)
-    run_weekly_chain(store, early)
+    run_full_chain(store, early)
     return restate(store, inputs, cut)
 
 

@@ -40,13 +40,12 @@ def raw_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     Rejected rows are also written to a quarantine table with their reason.
     """
     inputs = Inputs(spark, folder)
-    tagged = validation.validate_raw(inputs.daily_raw, inputs.categories, D).withColumn("feed", F.lit("daily")) \
-        .unionByName(validation.validate_raw(inputs.weekly_raw, inputs.categories, W).withColumn("feed", F.lit("weekly")))
+    daily = validation.validate_raw(inputs.daily_raw, inputs.categories, D)
+    weekly = validation.validate_raw(inputs.weekly_raw, inputs.categories, W)
     store = run_store(spark, "raw_feed_validation")
-    rejects = tagged.where(F.col("reason").isNotNull()).select(
-        "feed", "partition_date", "static_partition", "start_time", "end_time", "value", "loaded_at",
-        "load_id", "reason", F.coalesce("window_date", F.to_date(F.lit("1970-01-01"))).alias("window_date"))
-    store.build("raw_quarantine", rejects)
+    store.build("raw_quarantine", layers.quarantine_layout(daily, "daily").unionByName(
+        layers.quarantine_layout(weekly, "weekly")))
+    tagged = daily.withColumn("feed", F.lit("daily")).unionByName(weekly.withColumn("feed", F.lit("weekly")))
     return tagged.select("feed", "load_id", "partition_date", "static_partition", "loaded_at", "reason")
 
 

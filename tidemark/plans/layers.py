@@ -82,16 +82,28 @@ def load_raw(store: TableStore, feed: DataFrame, categories: DataFrame, grain: s
     tagged = validation.validate_raw(feed, categories, days)
     if loaded_after is not None:
         tagged = tagged.where(F.col("loaded_at") > loaded_after)
-    rejects = validation.quarantine_rows(tagged, grain).withColumn(
-        "window_date", F.coalesce(F.col("window_date"), utc_day("loaded_at"))
-    )
-    store.upsert(QUARANTINE[grain], rejects, QUARANTINE_SCHEMA, key=QUARANTINE_KEY)
-    valid = tagged.where(F.col("reason").isNull())
-    current = validation.latest_per_key(
-        valid, ["window_date", "category"], ["loaded_at", "load_id"], ["value"]
-    )
-    store.upsert(RAW[grain], raw_rows(current, grain), RAW_SCHEMA,
-                 prefer=["loaded_at", "_version"])
+    # Validated once, used by the quarantine and by the current-row choice.
+    tagged = tagged.persist()
+    try:
+        store.upsert(QUARANTINE[grain], quarantine_layout(tagged, grain), QUARANTINE_SCHEMA, key=QUARANTINE_KEY)
+        valid = tagged.where(F.col("reason").isNull())
+        current = validation.latest_per_key(
+            valid, ["window_date", "category"], ["loaded_at", "load_id"], ["value"]
+        )
+        store.upsert(RAW[grain], raw_rows(current, grain), RAW_SCHEMA,
+                     prefer=["loaded_at", "_version"])
+    finally:
+        tagged.unpersist()
+
+
+def quarantine_layout(tagged: DataFrame, grain: str) -> DataFrame:
+    """Rejected deliveries with their reason, filed under the month they arrived in.
+
+    Rejects are few and their keys may be unreadable, so they are grouped by
+    arrival month rather than spread over one directory per window.
+    """
+    return validation.quarantine_rows(tagged, grain).withColumn(
+        "window_date", F.trunc(utc_day("loaded_at"), "month"))
 
 
 def read_raw(store: TableStore, grain: str) -> DataFrame:

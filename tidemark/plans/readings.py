@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.periods import DAY_MICROS, key_text, week_start
 from tidemark.operators import grids, ingest, marts, validation
@@ -36,18 +37,19 @@ def readings_read_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Read readings with the declared schema, tag each row's status, store valid rows and rejects.
 
     Valid rows are written partitioned by event day; rejects go to a
-    quarantine partitioned by arrival day, with their status.  Returns every
+    quarantine partitioned by arrival month, with their status.  Returns every
     row, copies included, with its cleaned category and status.
     """
     inputs = Inputs(spark, folder)
     store = run_store(spark, "readings_read_validate")
     tagged = validation.validate_readings(inputs.readings, inputs.categories)
     valid = tagged.where(F.col("status") == "ok").withColumn("window_date", F.col("event_day"))
-    rejects = tagged.where(F.col("status") != "ok").withColumn("window_date", utc_day("ingested_at"))
+    rejects = tagged.where(F.col("status") != "ok").withColumn(
+        "window_date", F.trunc(utc_day("ingested_at"), "month"))
     cols = [*schemas.READINGS_LAYER.fieldNames(), "window_date"]
     store.build(READINGS_VALID, valid.select(*cols))
     store.build(READINGS_QUARANTINE, rejects.select(*cols))
-    schema = schemas.READINGS_LAYER.add("window_date", "date")
+    schema = T.StructType([*schemas.READINGS_LAYER.fields, T.StructField("window_date", T.DateType())])
     both = store.read(READINGS_VALID, schema).unionByName(store.read(READINGS_QUARANTINE, schema))
     return both.select("reading_id", "ingested_at", "category_clean", "status")
 
