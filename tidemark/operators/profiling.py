@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.dims import checked_broadcast
 
 EXACT_LIMIT = 10_000
 ACCURACY = 10_000
@@ -24,7 +23,9 @@ def quantiles(df: DataFrame, keys: list[str], value: Column, probs: dict[str, fl
     """Per group of ``keys``: the row count and one column per entry of ``probs`` (name -> quantile)."""
     rows = df.select(*keys, value.cast("double").alias("_v"))
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    sized = rows.join(checked_broadcast(sizes), keys)
+    # One row per group: adaptive execution broadcasts it once its measured size
+    # is known to be small, and otherwise joins by shuffle with skew splitting.
+    sized = rows.join(sizes, keys)
     small = sized.where(F.col(count_name) <= exact_limit).groupBy(*keys).agg(
         F.first(count_name).alias(count_name),
         *[F.percentile("_v", p).alias(name) for name, p in probs.items()])

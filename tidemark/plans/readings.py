@@ -95,9 +95,13 @@ def weekly_export_from_readings(spark: SparkSession, folder: str) -> DataFrame:
     """From facts to the weekly export: weekly-feed sums beside daily-feed sums per Tuesday week."""
     inputs = Inputs(spark, folder)
     store = run_store(spark, "weekly_export_from_readings")
-    current = _current(inputs, None)
-    store.build(layers.RAW[DAILY], ingest.ingest_daily(current.where(F.col("feed") == "daily")))
-    store.build(layers.RAW[WEEKLY], ingest.ingest_weekly(current.where(F.col("feed") == "weekly")))
+    # De-duplicated once, feeding both raw layers.
+    current = _current(inputs, None).persist()
+    try:
+        store.build(layers.RAW[DAILY], ingest.ingest_daily(current.where(F.col("feed") == "daily")))
+        store.build(layers.RAW[WEEKLY], ingest.ingest_weekly(current.where(F.col("feed") == "weekly")))
+    finally:
+        current.unpersist()
     weekly = store.read(layers.RAW[WEEKLY], layers.LAYER_SCHEMA)
     daily = store.read(layers.RAW[DAILY], layers.LAYER_SCHEMA)
     store.build(layers.MART[WEEKLY], marts.weekly_mart(weekly, daily))
