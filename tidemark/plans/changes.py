@@ -145,7 +145,8 @@ def restate(store: TableStore, inputs: Inputs, loaded_after: Column) -> DataFram
         layers.load_raw(store, feed, inputs.categories, grain, loaded_after=loaded_after)
         valid = validation.valid_raw(feed, inputs.categories, layers.LENGTH_DAYS[grain]).where(
             F.col("loaded_at") > loaded_after).select("window_date", "category").distinct()
-        changed.append(valid)
+        # The changed keys are few; they are computed once and reused by every step below.
+        changed.append(valid.persist())
     days, weeks = changed
     day_windows = TableStore.windows_of(days)
     week_windows = TableStore.windows_of(weeks)

@@ -70,17 +70,22 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Tables this store has written; others are looked up on storage.
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------------ reading
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def exists(self, name: str, schema: T.StructType) -> bool:
+        if name in self._written:
+            return True
         try:
             self.spark.read.schema(schema).parquet(self.path(name))
-            return True
         except AnalysisException:
             return False
+        self._written.add(name)
+        return True
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Open a stored table, columns in schema order; reopen after every write to it."""
@@ -101,9 +106,11 @@ class TableStore:
         """Full build: the table becomes exactly ``rows``; no stale window remains."""
         (self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
          .parquet(self.path(name)))
+        self._written.add(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path(name))
+        self._written.add(name)
 
     def replace_windows(self, name: str, rows: DataFrame, schema: T.StructType,
                         windows: Iterable[_dt.date] | None = None) -> None:
