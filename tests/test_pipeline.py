@@ -123,3 +123,31 @@ def test_offset_free_and_shifted_bounds_are_accepted(spark, scratch):
     reasons = sorted(r.reason or "" for r in feeds.raw_feed_validation(spark, folder)
                      .where(F.col("feed") == "daily").collect())
     assert reasons == ["", "bad_bounds", "bad_key", "unknown_category"]
+
+
+def test_model_refresh_rewrites_every_category_of_a_window(spark, scratch):
+    # Made-up stored mart: two categories on two days.
+    state = [("2025-05-06 00:00:00", c, "2025-05-06T00:00:00+00:00", "2025-05-07T00:00:00+00:00", 1,
+              dt.date(2025, 5, 6), 1) for c in "AB"] + \
+            [("2025-05-07 00:00:00", c, "2025-05-07T00:00:00+00:00", "2025-05-08T00:00:00+00:00", 1,
+              dt.date(2025, 5, 7), 1) for c in "AB"]
+    changed = [raw("2025-05-06", "A", 10, loaded="2025-08-21T00:00:00", load_id=5),
+               raw("2025-05-06", "B", 20, loaded="2025-05-07T01:00:00", load_id=2),
+               raw("2025-05-07", "A", 30, loaded="2025-05-08T01:00:00", load_id=3)]
+    folder = write_tables(spark, scratch, categories=CATS, daily_raw=changed, daily_mart_state=state)
+    got = sorted((r.partition_date[:10], r.static_partition, r.value)
+                 for r in daily.daily_models_refresh(spark, folder).collect())
+    # 05-06 received a late delivery for A: both categories of 05-06 are refreshed, 05-07 is not.
+    assert got == [("2025-05-06", "A", 10), ("2025-05-06", "B", 20), ("2025-05-07", "A", 1), ("2025-05-07", "B", 1)]
+
+
+def test_backfill_inside_weeks_rebuilds_whole_weeks(spark, scratch):
+    from tidemark.plans.changes import range_backfill
+    days = [raw((dt.date(2025, 5, 6) + dt.timedelta(days=i)).isoformat(), "A", 1) for i in range(14)]
+    weeks = [raw("2025-05-06", "A", 100, 7), raw("2025-05-13", "A", 200, 7)]
+    request = [(1, "mart_weekly_data", dt.date(2025, 5, 8), dt.date(2025, 5, 15), None,
+                dt.datetime(2025, 6, 1, tzinfo=UTC), None)]
+    folder = write_tables(spark, scratch, categories=CATS[:1], daily_raw=days, weekly_raw=weeks,
+                          backfill_requests=request)
+    got = sorted((r.grain, r.partition_date, r.total_value) for r in range_backfill(spark, folder).collect())
+    assert got == [("week", "2025-05-06 00:00:00", 107), ("week", "2025-05-13 00:00:00", 207)]

@@ -111,7 +111,7 @@ def read_raw(store: TableStore, grain: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------ models
-def _start_in(df: DataFrame, lo: _dt.date | None, hi: _dt.date | None) -> DataFrame:
+def start_in(df: DataFrame, lo: _dt.date | None, hi: _dt.date | None) -> DataFrame:
     """Rows whose window starts in [lo, hi); window starts are midnights, so dates suffice.
 
     Filtering on ``window_date`` prunes whole directories at the scan.
@@ -133,7 +133,7 @@ def refresh_copy(store: TableStore, source: DataFrame, target: str,
     if not store.exists(target, LAYER_SCHEMA):
         store.build(target, stored_columns(source))
         return
-    store.upsert(target, stored_columns(_start_in(source, lo, hi)), LAYER_SCHEMA)
+    store.upsert(target, stored_columns(start_in(source, lo, hi)), LAYER_SCHEMA)
 
 
 def refresh_windows(store: TableStore, source: DataFrame, target: str, windows: list[_dt.date]) -> None:
@@ -158,7 +158,7 @@ def refresh_weekly_mart(store: TableStore, lo: _dt.date | None = None, hi: _dt.d
     if not store.exists(MART[WEEKLY], WEEKLY_MART_SCHEMA):
         store.build(MART[WEEKLY], marts.weekly_mart(weekly, daily, anchor))
         return
-    weekly = _start_in(weekly, lo, hi)
+    weekly = start_in(weekly, lo, hi)
     if lo is not None:
         daily = daily.where(F.col("window_date") >= week_start(F.lit(lo), anchor))
     if hi is not None:
