@@ -163,18 +163,16 @@ def quality_report(valid_rows: DataFrame) -> DataFrame:
     """Per key with valid rows: distinct rows, rows with a NULL or negative value, and the verdict.
 
     ``valid_rows`` carries the delivered columns plus ``window_date`` and
-    ``category``; exact copies collapse to one before counting.
+    ``category``; exact copies collapse to one before counting.  A key passes
+    with one distinct row whose value is present and not negative.
     """
     distinct = valid_rows.select(
         "window_date", "category", "partition_date", "static_partition", "start_time", "end_time",
         "value", "loaded_at", "load_id").distinct()
-    bad = F.col("value").isNull() | (F.col("value") < 0)
-    per_key = distinct.groupBy("window_date", "category").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_bad_value"))
-    return per_key.select(
+    report = check(distinct, {"bad_value": F.col("value") >= 0}, key=["window_date", "category"])
+    return report.select(
         "window_date", key_text("window_date").alias("partition_date"),
-        F.col("category").alias("static_partition"), "n_rows", "n_bad_value",
-        ((F.col("n_bad_value") == 0) & (F.col("n_rows") == 1)).alias("passed"),
+        F.col("category").alias("static_partition"), "n_rows", "n_bad_value", "passed",
     )
 
 
@@ -202,3 +200,40 @@ def reconcile(left: DataFrame, right: DataFrame, measure: str = "value") -> Data
         *KEY, lc.alias("left_count"), rc.alias("right_count"), "left_total", "right_total",
         ((lc == rc) & F.col("left_total").eqNullSafe(F.col("right_total"))).alias("matches"),
     )
+
+
+def check(df: DataFrame, rules: dict[str, Column], key: list[str] = KEY, unique_key: bool = True) -> DataFrame:
+    """Count rule violations per key.
+
+    ``rules`` maps a rule name to a predicate that holds for good rows; a NULL
+    result counts as a violation.  With ``unique_key`` a key held by more than
+    one distinct row also fails.  Returns ``key``, ``n_rows``, one
+    ``n_<rule>`` column per rule and ``passed``.
+    """
+    counts = [F.count_if(~F.coalesce(pred, F.lit(False))).alias(f"n_{name}") for name, pred in rules.items()]
+    report = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"), *counts)
+    ok = F.lit(True)
+    for name in rules:
+        ok = ok & (F.col(f"n_{name}") == 0)
+    if unique_key:
+        ok = ok & (F.col("n_rows") == 1)
+    return report.withColumn("passed", ok)
+
+
+def gate(df: DataFrame, report: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Rows of ``df`` whose key passed the ``report`` of :func:`check`."""
+    return df.join(report.where(F.col("passed")).select(*key), key, "left_semi")
+
+
+def stale_versions(upstream: DataFrame, downstream: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Downstream keys that are absent or built from older input than upstream now holds.
+
+    Both sides carry ``_version``, the largest load number a row was built
+    from.  Returns ``key``, ``upstream_version`` and ``downstream_version``
+    (NULL when the downstream key is absent).
+    """
+    up = upstream.groupBy(*key).agg(F.max("_version").alias("upstream_version"))
+    down = downstream.groupBy(*key).agg(F.max("_version").alias("downstream_version"))
+    joined = up.join(down, key, "left")
+    return joined.where(F.col("downstream_version").isNull()
+                        | (F.col("downstream_version") < F.col("upstream_version")))

@@ -137,9 +137,8 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     report = status.quality_report(tagged)
     store.build("daily_quality_report", report)
     report = store.read("daily_quality_report", report.schema)
-    passed = report.where("passed").select("window_date", F.col("static_partition").alias("category"))
-    current = _current(inputs).join(passed, ["window_date", "category"], "left_semi")
-    store.build(layers.RAW["daily"], layers.raw_rows(current, "daily"))
+    current = layers.raw_rows(_current(inputs), "daily")
+    store.build(layers.RAW["daily"], status.gate(current, report, ["window_date", "static_partition"]))
     return report.select("partition_date", "static_partition", "n_rows", "n_bad_value", "passed")
 
 
