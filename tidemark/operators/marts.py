@@ -102,8 +102,11 @@ def export_columns(df: DataFrame) -> DataFrame:
 
 
 def raw_shape(df: DataFrame, length_days: int, value: Column, category: Column, day: Column,
-              version: Column) -> DataFrame:
-    """Shape per-(day, category) rows into the raw layer with clean keys and UTC bounds."""
+              version: Column, *extra: Column) -> DataFrame:
+    """Shape per-(window, category) rows into the raw layer with clean keys and UTC bounds.
+
+    ``extra`` columns are carried along after the layer's columns.
+    """
     return df.select(
         key_text(day).alias("partition_date"),
         category.alias("static_partition"),
@@ -112,4 +115,5 @@ def raw_shape(df: DataFrame, length_days: int, value: Column, category: Column,
         value.cast("long").alias("value"),
         day.alias("window_date"),
         version.cast("long").alias("_version"),
+        *extra,
     )

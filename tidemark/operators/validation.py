@@ -24,15 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounds import parse_instant
-from tidemark.functions.periods import (
-    bound_text,
-    day_micros,
-    instant,
-    key_text,
-    parse_key_date,
-    utc_day,
-)
+from tidemark.functions.periods import day_micros, instant, parse_key_date, utc_day
 from tidemark.functions.text import clean_code
+from tidemark.operators.marts import raw_shape
 from tidemark.operators.dims import category_codes
 
 DAILY_DAYS = 1
@@ -113,20 +107,13 @@ def current_raw(raw: DataFrame, categories: DataFrame, length_days: int,
     return latest_per_key(valid, ["window_date", "category"], ["loaded_at", "load_id"], ["value"])
 
 
-def to_raw_layer(current: DataFrame, length_days: int) -> DataFrame:
+def to_raw_layer(current: DataFrame, length_days: int, *extra: str) -> DataFrame:
     """Shape current rows into the stored raw schema with clean keys and UTC bounds.
 
-    ``_version`` is the delivery's ``load_id``.
+    ``_version`` is the delivery's ``load_id``; ``extra`` names columns carried along.
     """
-    return current.select(
-        key_text("window_date").alias("partition_date"),
-        F.col("category").alias("static_partition"),
-        bound_text("window_date").alias("start_time"),
-        bound_text(F.date_add("window_date", length_days)).alias("end_time"),
-        F.col("value").cast("long").alias("value"),
-        F.col("window_date"),
-        F.col("load_id").cast("long").alias("_version"),
-    )
+    return raw_shape(current, length_days, F.col("value"), F.col("category"), F.col("window_date"),
+                     F.col("load_id"), *[F.col(c) for c in extra])
 
 
 def quarantine_rows(tagged: DataFrame, feed: str) -> DataFrame:

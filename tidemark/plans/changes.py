@@ -20,7 +20,7 @@ from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY
 from tidemark.plans.weekly import run_full_chain
 from tidemark.plans.sql_common import (
-    CURRENT_DAILY, CURRENT_WEEKLY, WEEKLY_MART, clean_sql, key_text_sql, tuesday_sql, valid_raw_sql,
+    CURRENT_DAILY, WEEKLY_MART, clean_sql, key_text_sql, tuesday_sql, valid_raw_sql,
 )
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import TableStore, run_store

@@ -7,9 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import bound_text, instant_micros, key_text, week_start
+from tidemark.functions.periods import bound_text, instant, instant_micros, key_text, week_start
 from tidemark.functions.text import clean_code
-from tidemark.operators import grids, status, validation
+from tidemark.operators import status, validation
 from tidemark.operators.dims import category_codes
 from tidemark.plans import layers
 from tidemark.plans.sql_common import (
@@ -184,7 +184,6 @@ def export_null_daily(spark: SparkSession, folder: str) -> DataFrame:
 def partition_lineage(spark: SparkSession, folder: str,
                       changed_after: _dt.datetime = _dt.datetime(2025, 8, 1, tzinfo=UTC)) -> DataFrame:
     """Each daily partition changed after ``changed_after`` mapped to the weekly partition it feeds."""
-    from tidemark.functions.periods import instant
     inputs = Inputs(spark, folder)
     changed = _valid(inputs).where(F.col("loaded_at") > instant(changed_after)).select(
         "window_date", "category").distinct()

@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import bound_text, key_text, utc_day, week_start
+from tidemark.functions.periods import utc_day, week_start
 from tidemark.operators import grids, marts, validation
 from tidemark.sources import schemas
 from tidemark.sources.store import TableStore
@@ -57,17 +57,7 @@ def raw_rows(current: DataFrame, grain: str) -> DataFrame:
 
     ``_version`` is the delivery's ``load_id``.
     """
-    days = LENGTH_DAYS[grain]
-    return current.select(
-        key_text("window_date").alias("partition_date"),
-        F.col("category").alias("static_partition"),
-        bound_text("window_date").alias("start_time"),
-        bound_text(F.date_add("window_date", days)).alias("end_time"),
-        F.col("value").cast("long").alias("value"),
-        F.col("loaded_at"),
-        F.col("window_date"),
-        F.col("load_id").cast("long").alias("_version"),
-    )
+    return validation.to_raw_layer(current, LENGTH_DAYS[grain], "loaded_at")
 
 
 def load_raw(store: TableStore, feed: DataFrame, categories: DataFrame, grain: str,

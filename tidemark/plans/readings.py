@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.periods import DAY_MICROS, key_text, week_start
-from tidemark.operators import grids, ingest, marts, validation
+from tidemark.operators import ingest, marts, validation
 from tidemark.operators.profiling import quantiles
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.plans import layers
 from tidemark.plans.daily import CURRENT_DAILY_RAW_SQL
