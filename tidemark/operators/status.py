@@ -237,3 +237,22 @@ def stale_versions(upstream: DataFrame, downstream: DataFrame, key: list[str] =
     joined = up.join(down, key, "left")
     return joined.where(F.col("downstream_version").isNull()
                         | (F.col("downstream_version") < F.col("upstream_version")))
+
+
+def lifecycle_violations(rows: DataFrame, categories: DataFrame, source: str) -> DataFrame:
+    """Rows of a category dated outside its life: before ``added_on`` or on/after ``retired_on``.
+
+    ``rows`` carries ``window_date`` and a cleaned ``category``.  Returns one row
+    per (category, side) with the count and the first and last offending day;
+    ``side`` is ``before_added`` or ``after_retired``.
+    """
+    life = categories.select("category", "added_on", "retired_on")
+    joined = rows.select("window_date", "category").join(life, "category")
+    side = (F.when(F.col("window_date") < F.col("added_on"), F.lit("before_added"))
+            .when(F.col("retired_on").isNotNull() & (F.col("window_date") >= F.col("retired_on")),
+                  F.lit("after_retired")))
+    flagged = joined.withColumn("side", side).where(F.col("side").isNotNull())
+    return flagged.groupBy("category", "side").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("window_date").alias("first_day"),
+        F.max("window_date").alias("last_day"),
+    ).select(F.lit(source).alias("source_table"), "category", "side", "n_rows", "first_day", "last_day")

@@ -13,8 +13,8 @@ from tidemark.operators import status, validation
 from tidemark.operators.dims import category_codes
 from tidemark.plans import layers
 from tidemark.plans.sql_common import (
-    CURRENT_DAILY, CURRENT_WEEKLY, DAILY_GRID, WEEKLY_GRID, bound_text_sql, clean_sql, key_text_sql,
-    tagged_raw_sql, tuesday_sql, valid_raw_sql,
+    CURRENT_DAILY, CURRENT_READINGS, CURRENT_WEEKLY, DAILY_GRID, WEEKLY_GRID, bound_text_sql, clean_sql,
+    key_text_sql, tagged_raw_sql, tuesday_sql, valid_raw_sql,
 )
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import run_store
@@ -195,6 +195,24 @@ def partition_lineage(spark: SparkSession, folder: str,
                          F.col("category").alias("static_partition"), "week_partition_date")
 
 
+def category_lifecycle_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Current deliveries and readings of a category dated before it was added or after it retired.
+
+    Such rows are valid codes, so they pass validation and reach the marts; this
+    report lists them per source, category and side, with their day range, so a
+    data team can decide whether the category list or the feed is wrong.
+    """
+    inputs = Inputs(spark, folder)
+    cats = inputs.categories
+    daily = _current(inputs)
+    weekly = _current(inputs, "weekly")
+    readings = validation.current_readings(inputs.readings, cats).select(
+        F.col("event_day").alias("window_date"), "category")
+    return status.lifecycle_violations(daily, cats, "daily_raw").unionByName(
+        status.lifecycle_violations(weekly, cats, "weekly_raw")).unionByName(
+        status.lifecycle_violations(readings, cats, "readings"))
+
+
 # Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 RAW_FEED_VALIDATION_SQL = f"""
 SELECT 'daily' AS feed, load_id, partition_date, static_partition, loaded_at, reason FROM ({tagged_raw_sql('daily_raw', 1)})
@@ -355,3 +373,18 @@ SELECT DISTINCT {key_text_sql('v.d')} AS partition_date, v.c AS static_partition
 FROM ({_VALID_DAILY}) v JOIN ({WEEKLY_GRID}) g ON g.c = v.c AND g.d = {tuesday_sql('v.d')}
 WHERE v.loaded_at > TIMESTAMPTZ '2025-08-01 00:00:00+00'
 """
+
+_LIFE = """
+SELECT '{src}' AS source_table, c AS category,
+       CASE WHEN d < k.added_on THEN 'before_added' ELSE 'after_retired' END AS side,
+       count(*) AS n_rows, min(d) AS first_day, max(d) AS last_day
+FROM ({rows}) x JOIN categories k ON k.category = x.c
+WHERE d < k.added_on OR (k.retired_on IS NOT NULL AND d >= k.retired_on)
+GROUP BY ALL
+"""
+
+CATEGORY_LIFECYCLE_VIOLATIONS_SQL = " UNION ALL ".join([
+    _LIFE.format(src="daily_raw", rows=f"SELECT d, c FROM ({CURRENT_DAILY})"),
+    _LIFE.format(src="weekly_raw", rows=f"SELECT d, c FROM ({CURRENT_WEEKLY})"),
+    _LIFE.format(src="readings", rows=f"SELECT day AS d, cc AS c FROM ({CURRENT_READINGS})"),
+])
