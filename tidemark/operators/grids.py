@@ -143,6 +143,8 @@ def calendars_of(defs: DataFrame, grain: str) -> list[tuple[str, Calendar]]:
         raise ValueError(f"more than {MAX_DEFINITIONS} partition definitions")
     out = []
     for r in sorted(rows, key=lambda r: r.def_name):
+        if grain == "week" and (r.week_anchor or "").upper() not in WEEKDAY_NUMBER:
+            raise ValueError(f"weekly definition {r.def_name!r} has no valid week_anchor")
         out.append((r.def_name, Calendar(
             start=r.start_date,
             anchor=None if grain == "day" else r.week_anchor,
