@@ -107,6 +107,17 @@ def test_duplicate_delivery_fails_quality_gate_and_counts_as_multi(spark, scratc
     assert ready[("2025-05-06 00:00:00", "B")] == (3, False)
 
 
+def test_weekly_gate_fails_negative_and_repeated_weeks(spark, scratch):
+    weeks = [raw("2025-05-06", "B", 10, 7), raw("2025-05-13", "B", -1, 7),
+             raw("2025-05-20", "B", 5, 7), raw("2025-05-20", "B", 6, 7, loaded="2025-05-28T03:00:00", load_id=2),
+             raw("2025-05-27", "A", None, 7)]
+    folder = write_tables(spark, scratch, categories=CATS, daily_raw=GOLDEN_DAILY, weekly_raw=weeks + weeks[:1])
+    report = {(r.partition_date, r.static_partition): (r.n_rows, r.n_bad_value, r.passed)
+              for r in feeds.weekly_quality_gate(spark, folder).collect()}
+    assert report == {("2025-05-06 00:00:00", "B"): (1, 0, True), ("2025-05-13 00:00:00", "B"): (1, 1, False),
+                      ("2025-05-20 00:00:00", "B"): (2, 0, False), ("2025-05-27 00:00:00", "A"): (1, 1, False)}
+
+
 def test_offset_free_and_shifted_bounds_are_accepted(spark, scratch):
     shifted = ("2025-05-09 00:00:00", " b\t", "2025-05-08T19:00:00-05:00", "2025-05-09T19:00:00-05:00", 4,
                dt.datetime(2025, 5, 10, 1, tzinfo=UTC), 3)

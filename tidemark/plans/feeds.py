@@ -125,21 +125,34 @@ def week_readiness(spark: SparkSession, folder: str) -> DataFrame:
                                  _valid(inputs, "weekly"))
 
 
+def _quality_gate(spark: SparkSession, folder: str, grain: str) -> DataFrame:
+    """Gate one feed: write the report of every key and the current rows of passed keys."""
+    inputs = Inputs(spark, folder)
+    store = run_store(spark, f"{grain}_quality_gate")
+    raw = inputs.daily_raw if grain == "daily" else inputs.weekly_raw
+    days = D if grain == "daily" else W
+    tagged = validation.validate_raw(raw, inputs.categories, days).where(F.col("reason").isNull())
+    report = status.quality_report(tagged)
+    store.build(f"{grain}_quality_report", report)
+    report = store.read(f"{grain}_quality_report", report.schema)
+    current = layers.raw_rows(_current(inputs, grain), grain)
+    store.build(layers.RAW[grain], status.gate(current, report, ["window_date", "static_partition"]))
+    return report.select("partition_date", "static_partition", "n_rows", "n_bad_value", "passed")
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Check each daily partition's valid deliveries; only clean partitions flow downstream.
 
     Writes the report of every key and the current rows of passed keys, and
     returns the report.
     """
-    inputs = Inputs(spark, folder)
-    store = run_store(spark, "quality_gate")
-    tagged = validation.validate_raw(inputs.daily_raw, inputs.categories, D).where(F.col("reason").isNull())
-    report = status.quality_report(tagged)
-    store.build("daily_quality_report", report)
-    report = store.read("daily_quality_report", report.schema)
-    current = layers.raw_rows(_current(inputs), "daily")
-    store.build(layers.RAW["daily"], status.gate(current, report, ["window_date", "static_partition"]))
-    return report.select("partition_date", "static_partition", "n_rows", "n_bad_value", "passed")
+    return _quality_gate(spark, folder, "daily")
+
+
+def weekly_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The same checks over each Tuesday weekly partition: a value present and not negative,
+    one distinct valid delivery per key.  Only passed weeks reach the stored weekly raw layer."""
+    return _quality_gate(spark, folder, "weekly")
 
 
 def source_freshness(spark: SparkSession, folder: str,
@@ -320,15 +333,19 @@ SELECT {key_text_sql('g.d')} AS partition_date, g.c AS static_partition,
 FROM ({WEEKLY_GRID}) g LEFT JOIN dp ON dp.c = g.c AND dp.wk = g.d LEFT JOIN hw ON hw.c = g.c AND hw.d = g.d
 """
 
-QUALITY_GATE_SQL = f"""
+_QUALITY_GATE = """
 WITH r AS (SELECT DISTINCT d, c, partition_date, static_partition, start_time, end_time, value, loaded_at, load_id
-           FROM ({_VALID_DAILY}))
-SELECT {key_text_sql('d')} AS partition_date, c AS static_partition, count(*) AS n_rows,
+           FROM ({valid}))
+SELECT {key} AS partition_date, c AS static_partition, count(*) AS n_rows,
        count(*) FILTER (WHERE value IS NULL OR value < 0) AS n_bad_value,
        count(*) FILTER (WHERE value IS NULL OR value < 0) = 0 AND count(*) = 1 AS passed
 FROM r GROUP BY d, c
 """
 
+QUALITY_GATE_SQL = _QUALITY_GATE.format(valid=_VALID_DAILY, key=key_text_sql('d'))
+
+WEEKLY_QUALITY_GATE_SQL = _QUALITY_GATE.format(valid=valid_raw_sql("weekly_raw", 7), key=key_text_sql('d'))
+
 SOURCE_FRESHNESS_SQL = f"""
 WITH l AS (SELECT c, max(d) + 1 AS e FROM ({_VALID_DAILY}) GROUP BY c)
 SELECT k.category, CAST(l.e AS TIMESTAMP) AT TIME ZONE 'UTC' AS latest_end,
