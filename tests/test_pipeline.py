@@ -118,6 +118,19 @@ def test_weekly_gate_fails_negative_and_repeated_weeks(spark, scratch):
                       ("2025-05-20 00:00:00", "B"): (2, 0, False), ("2025-05-27 00:00:00", "A"): (1, 1, False)}
 
 
+def test_gate_stores_only_passed_weeks(spark, scratch):
+    weeks = [raw("2025-05-06", "B", 10, 7), raw("2025-05-13", "B", -1, 7), raw("2025-05-20", "A", 3, 7)]
+    folder = write_tables(spark, scratch, categories=CATS, daily_raw=GOLDEN_DAILY, weekly_raw=weeks)
+    store = run_store(spark, "gate")
+    report = {(r.partition_date, r.static_partition): r.passed
+              for r in feeds.gate_feed(store, Inputs(spark, folder), "weekly").collect()}
+    assert report == {("2025-05-06 00:00:00", "B"): True, ("2025-05-13 00:00:00", "B"): False,
+                      ("2025-05-20 00:00:00", "A"): True}
+    stored = store.read(layers.RAW["weekly"], layers.RAW_SCHEMA).collect()
+    assert sorted((r.partition_date, r.static_partition, r.value) for r in stored) == [
+        ("2025-05-06 00:00:00", "B", 10), ("2025-05-20 00:00:00", "A", 3)]
+
+
 def test_offset_free_and_shifted_bounds_are_accepted(spark, scratch):
     shifted = ("2025-05-09 00:00:00", " b\t", "2025-05-08T19:00:00-05:00", "2025-05-09T19:00:00-05:00", 4,
                dt.datetime(2025, 5, 10, 1, tzinfo=UTC), 3)

@@ -17,7 +17,7 @@ from tidemark.plans.sql_common import (
     key_text_sql, tagged_raw_sql, tuesday_sql, valid_raw_sql,
 )
 from tidemark.sources.readers import Inputs
-from tidemark.sources.store import run_store
+from tidemark.sources.store import TableStore, run_store
 
 D, W = validation.DAILY_DAYS, validation.WEEKLY_DAYS
 UTC = _dt.timezone.utc
@@ -126,9 +126,12 @@ def week_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quality_gate(spark: SparkSession, folder: str, grain: str) -> DataFrame:
-    """Gate one feed: write the report of every key and the current rows of passed keys."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, f"{grain}_quality_gate")
+    return gate_feed(run_store(spark, f"{grain}_quality_gate"), inputs, grain)
+
+
+def gate_feed(store: TableStore, inputs: Inputs, grain: str) -> DataFrame:
+    """Gate one feed into ``store``: the report of every key and the current rows of passed keys."""
     raw = inputs.daily_raw if grain == "daily" else inputs.weekly_raw
     days = D if grain == "daily" else W
     tagged = validation.validate_raw(raw, inputs.categories, days).where(F.col("reason").isNull())
