@@ -27,6 +27,8 @@ LENGTH = suffix_sort.DEPTH
 ANCHOR = 40
 # Spans that are sent to every task at most, 16 bytes each; more are joined by shuffle.
 BROADCAST_SPANS = 1_000_000
+# Bytes of text that one task sorts by suffix, about.
+SHARD_BYTES = 3 << 20
 _SEGMENT = pa.struct([("key", pa.int64()), ("content", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
 
 
@@ -162,7 +164,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         rows.where("not copy").select("doc_id", "version", "start", "length", "key"))
     pieces = open_.where(F.col("__spans").isNotNull()).select(
         "doc_id", F.col("__version").alias("version"), F.explode(sliced("text", "__spans")).alias("p"))
-    shards = (pieces.select("doc_id", "version", "p.*").repartition("key")
+    size = rows.where("not copy").agg(F.sum("length")).first()[0] or 0
+    shards = (pieces.select("doc_id", "version", "p.*").repartition(size // SHARD_BYTES + 1, "key")
               .sortWithinPartitions("doc_id", "version", "start"))
     sorted_ = shards.mapInArrow(_sort_shard, "doc_id long, version long, start long, length long")
     return rows.where("copy").select("doc_id", "version", "start", "length").union(sorted_)

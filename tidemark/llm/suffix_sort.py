@@ -62,16 +62,20 @@ class InducedSort:
     def __init__(self, codes: np.ndarray):
         self.codes = codes
         n = len(codes)
-        step = np.zeros(n, np.int8)
-        step[:-1] = np.sign(codes[1:].astype(np.int16) - codes[:-1])
-        step[-1] = 1
+        kind = np.int32 if n < 1 << 31 else np.int64
+        up = np.ones(n, bool)
+        up[:-1] = codes[1:] > codes[:-1]
         # A suffix is smaller than the next one if the first change of character goes up.
-        change = np.where(step != 0, np.arange(n), n - 1)
+        change = np.arange(n, dtype=kind)
+        change[:-1][codes[1:] == codes[:-1]] = n - 1
         change = np.minimum.accumulate(change[::-1])[::-1]
-        self.small = step[change] > 0
-        self.left = np.full(n, n, np.int64)
-        ends = np.flatnonzero(codes == 0)
-        self.left = ends[np.searchsorted(ends, np.arange(n))] - np.arange(n)
+        self.small = up[change]
+        # Characters to the end of the piece, as far as they matter.
+        change = np.arange(n, dtype=kind)
+        change[codes != 0] = n - 1
+        change = np.minimum.accumulate(change[::-1])[::-1]
+        change -= np.arange(n, dtype=kind)
+        self.left = np.minimum(change, DEPTH + 8).astype(np.uint8)
 
     def minima(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted suffixes at local minima, and the prefix each shares with the one before.
@@ -88,7 +92,7 @@ class InducedSort:
             if not len(open_):
                 break
             here = at[open_]
-            left = np.clip(self.left[here] - depth, 0, 8)
+            left = np.clip(self.left[here].astype(np.int64) - depth, 0, 8)
             key = np.zeros(len(here), np.uint64)
             for i in range(8):
                 byte = np.where(i < left, padded[np.minimum(here + depth + i, len(padded) - 1)], 0)
