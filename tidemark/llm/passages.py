@@ -25,8 +25,6 @@ from tidemark.llm.text_blocks import Block, blocks, rolling
 LENGTH = suffix_sort.DEPTH
 # Length of the short strings whose smallest hash is a segment's key.
 ANCHOR = 40
-# Spans that are sent to every task at most, 16 bytes each; more are joined by shuffle.
-BROADCAST_SPANS = 1_000_000
 # Bytes of text that one task sorts by suffix, about.
 SHARD_BYTES = 3 << 20
 _SEGMENT = pa.struct([("key", pa.int64()), ("content", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
@@ -140,8 +138,6 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     fields = [c for c in spans.columns if c not in ("doc_id", "version")]
     lists = corpus.kept(spans.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
                         .agg(F.collect_list(F.struct(*fields)).alias("__spans")))
-    total = lists.agg(F.sum(F.size("__spans"))).first()[0] or 0
-    lists = F.broadcast(lists) if total <= BROADCAST_SPANS else lists
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("__id"))
                      & (_version(F.col("text")) == F.col("__version")), "left")
 
