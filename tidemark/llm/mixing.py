@@ -51,7 +51,8 @@ def source_targets(units: DataFrame, weights=WEIGHTS, share: float = SHARE,
     level = (total - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     sources = sources.withColumn("level", level)
     reached = F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))
-    sources = sources.withColumn("level", F.min(reached).over(every))
+    # The level falls once sources below their limit are counted as full, so the first that fits is the largest.
+    sources = sources.withColumn("level", F.max(reached).over(every))
     target = F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit")))
     return sources.select("source", "source_size", target.alias("target"))
 

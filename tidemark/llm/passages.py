@@ -185,7 +185,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     """
     cut = without_repeats(docs).where((F.col("__cut.n_removed") == 0) | (F.octet_length("__cut.kept") > 0))
     text = F.when(F.col("__cut.n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.decode(F.col("__cut.kept"), F.lit("UTF-8")), "�", ""))
+        F.regexp_replace(F.make_valid_utf8(F.col("__cut.kept").cast("string")), "\uFFFD", ""))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
