@@ -33,6 +33,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 NO_MERGE = np.int64(1 << 40)
 # Words that are turned into token ids at a time.
 _SLICE = 1 << 18
+# Words that merges are replayed over at a time, about; bounds a task's memory.
+CORPUS_WORDS = 1_500_000
 
 
 class Vocabulary:
@@ -183,7 +185,14 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in batches:
-            yield encode_words(words, shared.value)
+            rows = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+            parts, first = [pa.array([], pa.binary())], 0
+            while first < len(words):
+                last = max(first + 1, int(np.searchsorted(rows, rows[first] + CORPUS_WORDS, side="right")) - 1)
+                parts.append(encode_words(words[first:last], shared.value))
+                first = last
+            yield pa.concat_arrays(parts)
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, ids(F.regexp_extract_all(corpus.whole_text(F.col(text)), F.lit(SPLIT), F.lit(0))))
 
