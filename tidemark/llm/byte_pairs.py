@@ -34,7 +34,7 @@ NO_MERGE = np.int64(1 << 40)
 # Words that are turned into token ids at a time.
 _SLICE = 1 << 18
 # Words that merges are replayed over at a time, about; bounds a task's memory.
-CORPUS_WORDS = 1_500_000
+CORPUS_WORDS = 750_000
 
 
 class Vocabulary:

@@ -12,8 +12,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
@@ -98,17 +99,17 @@ class Block:
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a text column into blocks, in order; NULL counts as empty.  No text is cut."""
-    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
-    if not len(texts):
-        return
-    buffers = texts.buffers()
-    offsets = np.frombuffer(buffers[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
-        last = min(last, len(texts))
-        yield Block(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        begin = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, begin + block_bytes, side="right")))
+        # Only the block's own rows are copied.
+        part = pa.concat_arrays([texts.slice(first, last - first).fill_null("").cast(pa.large_string())])
+        _, bounds, data = part.buffers()
+        offsets = np.frombuffer(bounds, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        yield Block(data[offsets[0]:offsets[-1]], offsets - offsets[0])
         first = last
 
 
