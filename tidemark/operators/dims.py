@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count against ``limit``.
 
     Above the limit the frame is returned unchanged and Spark plans a shuffle
-    join, with adaptive skew handling, instead.  The verdict is remembered per
-    logical plan, so one job checks each dimension once.
+    join, with adaptive skew handling, instead.  The rows are counted at every
+    call, since a table may have grown since the last one.
     """
-    key = (df.semanticHash(), limit)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _CHECKED[key] else df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def category_codes(categories: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import instant, key_text, week_start
+from tidemark.functions.periods import bound_text, instant, key_text, week_start
 from tidemark.functions.text import clean_code
 from tidemark.operators import grids, validation
 from tidemark.operators.dims import category_array
@@ -75,6 +75,7 @@ def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
 
     Raw, staging, mart and export tables are each written once, for the
     windows the keys need: their days, and all seven days of their weeks.
+    What the store holds of other keys stays as it is.
     """
     day_keys = keys.where(F.col("grain") == "day").select("window_date", "category")
     week_keys = keys.where(F.col("grain") == "week").select("window_date", "category")
@@ -84,14 +85,17 @@ def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
     for grain, feed, needed in ((DAILY, inputs.daily_raw, daily_needed), (WEEKLY, inputs.weekly_raw, week_keys)):
         days = layers.LENGTH_DAYS[grain]
         tagged = validation.validate_raw(feed, inputs.categories, days)
-        store.build(layers.QUARANTINE[grain], layers.quarantine_layout(tagged, grain))
+        store.upsert(layers.QUARANTINE[grain], layers.quarantine_layout(tagged, grain), layers.QUARANTINE_SCHEMA,
+                     key=layers.QUARANTINE_KEY)
         current = validation.latest_per_key(
             tagged.where(F.col("reason").isNull()).join(needed, ["window_date", "category"], "left_semi"),
             ["window_date", "category"], ["loaded_at", "load_id"], ["value"])
-        store.build(layers.RAW[grain], layers.raw_rows(current, grain))
-        layers.refresh_copy(store, layers.read_raw(store, grain), layers.STAGING[grain])
-    layers.refresh_copy(store, store.read(layers.STAGING[DAILY], layers.LAYER_SCHEMA), layers.MART[DAILY])
-    layers.refresh_weekly_mart(store)
+        store.replace_keys(layers.RAW[grain], needed.withColumnRenamed("category", "static_partition"),
+                           layers.raw_rows(current, grain), layers.RAW_SCHEMA, key=["static_partition"])
+        layers.refresh_windows(store, layers.read_raw(store, grain), layers.STAGING[grain], store.windows_of(needed))
+    layers.refresh_windows(store, store.read(layers.STAGING[DAILY], layers.LAYER_SCHEMA), layers.MART[DAILY],
+                           store.windows_of(daily_needed))
+    layers.refresh_weekly_mart(store, weeks=store.windows_of(week_keys))
     out = []
     for grain, k in ((DAILY, day_keys), (WEEKLY, week_keys)):
         grid = grids.grid(inputs.categories, grids.DAILY if grain == DAILY else grids.WEEKLY).join(
@@ -150,21 +154,23 @@ def restate(store: TableStore, inputs: Inputs, loaded_after: Column) -> DataFram
     days, weeks = changed
     day_windows = TableStore.windows_of(days)
     week_windows = TableStore.windows_of(weeks)
-    weekly_grid = grids.grid(inputs.categories, grids.WEEKLY).select("window_date", "static_partition")
-    week_keys = weeks.unionByName(days.select(week_start("window_date", "TUE").alias("window_date"), "category")) \
-        .distinct().withColumnRenamed("category", "static_partition").join(
-            weekly_grid, ["window_date", "static_partition"], "left_semi")
+    weekly_grid = grids.grid(inputs.categories, grids.WEEKLY).select(
+        "window_date", F.col("static_partition").alias("category"))
+    # Weeks of changed days must be in the calendar; a changed weekly key is restated as delivered.
+    of_days = days.select(week_start("window_date", "TUE").alias("window_date"), "category").join(
+        weekly_grid, ["window_date", "category"], "left_semi")
+    week_keys = weeks.unionByName(of_days).distinct().withColumnRenamed("category", "static_partition")
     affected_weeks = TableStore.windows_of(week_keys)
     layers.refresh_windows(store, layers.read_raw(store, DAILY), layers.STAGING[DAILY], day_windows)
     layers.refresh_windows(store, store.read(layers.STAGING[DAILY], layers.LAYER_SCHEMA), layers.MART[DAILY],
                            day_windows)
     layers.refresh_windows(store, layers.read_raw(store, WEEKLY), layers.STAGING[WEEKLY], week_windows)
-    if affected_weeks:
-        layers.refresh_weekly_mart(store, min(affected_weeks), max(affected_weeks) + _dt.timedelta(days=7))
+    layers.refresh_weekly_mart(store, weeks=affected_weeks)
     daily_grid = grids.grid(inputs.categories, grids.DAILY).join(
         days.withColumnRenamed("category", "static_partition"), ["window_date", "static_partition"], "left_semi")
-    weekly_keys = grids.grid(inputs.categories, grids.WEEKLY).join(
-        week_keys, ["window_date", "static_partition"], "left_semi")
+    weekly_keys = week_keys.select(
+        key_text("window_date").alias("partition_date"), "static_partition", bound_text("window_date").alias("start_time"),
+        bound_text(F.date_add("window_date", 7)).alias("end_time"), "window_date")
     layers.export(store, daily_grid, DAILY)
     layers.export(store, weekly_keys, WEEKLY)
     out_d = layers.read_export(store, DAILY).join(
@@ -212,7 +218,7 @@ LATE_RESTATEMENT_SQL = f"""
 WITH cd AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('daily_raw', 1)}) WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'),
 cw AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('weekly_raw', 7)}) WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'),
 keys AS (SELECT 'day' AS grain, d, c FROM cd
-         UNION SELECT 'week', d, c FROM cw WHERE dayofweek(d) = 2 AND d BETWEEN DATE '2025-05-06' AND DATE '2025-08-19'
+         UNION SELECT 'week', d, c FROM cw
          UNION SELECT 'week', {tuesday_sql('d')}, c FROM cd
            WHERE {tuesday_sql('d')} BETWEEN DATE '2025-05-06' AND DATE '2025-08-19'),
 {_EXPORT_TOTALS}

@@ -136,18 +136,25 @@ def refresh_windows(store: TableStore, source: DataFrame, target: str, windows:
 
 
 def refresh_weekly_mart(store: TableStore, lo: _dt.date | None = None, hi: _dt.date | None = None,
-                        anchor: str = "TUE") -> None:
+                        anchor: str = "TUE", weeks: list[_dt.date] | None = None) -> None:
     """Weekly mart from weekly staging and *daily staging* (not the daily mart).
 
     First build reads all rows.  Later runs take weekly rows starting in [lo, hi)
     and the daily rows of the whole weeks they cover, so a partial range never
-    overwrites a full week's sum with a partial one.
+    overwrites a full week's sum with a partial one.  With ``weeks``, exactly
+    these weeks are rewritten.
     """
     weekly = store.read(STAGING[WEEKLY], LAYER_SCHEMA)
     daily = store.read(STAGING[DAILY], LAYER_SCHEMA)
     if not store.exists(MART[WEEKLY], WEEKLY_MART_SCHEMA):
         store.build(MART[WEEKLY], marts.weekly_mart(weekly, daily, anchor))
         return
+    if weeks is not None:
+        days = sorted({week + _dt.timedelta(days=i) for week in weeks for i in range(7)})
+        rows = marts.weekly_mart(weekly.where(F.col("window_date").isin(weeks)),
+                                 daily.where(F.col("window_date").isin(days)), anchor)
+        store.replace_windows(MART[WEEKLY], rows, WEEKLY_MART_SCHEMA, windows=weeks)
+        return
     weekly = start_in(weekly, lo, hi)
     if lo is not None:
         daily = daily.where(F.col("window_date") >= week_start(F.lit(lo), anchor))

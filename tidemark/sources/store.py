@@ -64,6 +64,13 @@ def run_store(spark: SparkSession, label: str) -> "TableStore":
     return TableStore(spark, root)
 
 
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, in which NULL equals NULL."""
+    keys = keys.toDF(*[f"_key_{c}" for c in keys.columns])
+    same = [F.col(c.removeprefix("_key_")).eqNullSafe(F.col(c)) for c in keys.columns]
+    return rows.join(keys, same, how)
+
+
 class TableStore:
     """Tables under one root folder, each a Parquet directory partitioned by ``window_date``."""
 
@@ -108,10 +115,6 @@ class TableStore:
          .parquet(self.path(name)))
         self._written.add(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path(name))
-        self._written.add(name)
-
     def replace_windows(self, name: str, rows: DataFrame, schema: T.StructType,
                         windows: Iterable[_dt.date] | None = None) -> None:
         """Overwrite each window of ``rows`` with exactly its rows.
@@ -176,10 +179,10 @@ class TableStore:
             return
         old = self.read(name, schema).where(F.col(WINDOW).isin(windows))
         batch_keys = batch.select(WINDOW, *key).distinct()
-        kept = old.join(batch_keys, [WINDOW, *key], "left_anti")
+        kept = _matching(old, batch_keys, "left_anti")
         if prefer:
             rest = [c for c in schema.fieldNames() if c not in prefer and c not in key and c != WINDOW]
-            contenders = old.join(batch_keys, [WINDOW, *key], "left_semi").unionByName(batch)
+            contenders = _matching(old, batch_keys, "left_semi").unionByName(batch)
             best = F.max(F.struct(*prefer, *rest)).alias("_best")
             newest = contenders.groupBy(WINDOW, *key).agg(best).select(
                 WINDOW, *key, *[F.col(f"_best.{c}").alias(c) for c in prefer + rest]
@@ -203,7 +206,7 @@ class TableStore:
         if not windows:
             return
         old = self.read(name, schema).where(F.col(WINDOW).isin(windows))
-        kept = old.join(keys, [WINDOW, *key], "left_anti")
+        kept = _matching(old, keys, "left_anti")
         self.replace_windows(name, kept.unionByName(rows), schema, windows=windows)
 
     def delete_keys(self, name: str, keys: DataFrame, schema: T.StructType, key: list[str] = KEY) -> None:

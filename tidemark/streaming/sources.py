@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources import schemas
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files ``<name>.parquet`` (or ``<name>*.parquet`` parts) of ``folder``."""
-    reader = spark.readStream.schema(schemas.INPUTS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the table ``<name>*.parquet`` of ``folder``: single files, or folders of part files."""
+    reader = spark.readStream.schema(schemas.INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
