@@ -8,8 +8,8 @@ Jaccard similarity, the shared part of both bags.  Bands of registers bring
 similar texts together, and the exact overlap of the bags decides.
 
 Equal texts are one text here until the end, so large groups of copies cost
-nothing.  Within a band's bucket every text is compared with one of its
-members, not with all.
+nothing.  Within a band's bucket texts are compared with a few of its members
+at a time, and only while they are not linked, never all with all.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus
@@ -82,27 +83,48 @@ def signatures(block: Block) -> np.ndarray:
     return earliest
 
 
-def _band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
     for texts in batches:
-        keys, sizes = [], []
+        keys, sizes, sketches = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], []
         for block in blocks(texts):
             found = signatures(block)
             some = np.isfinite(found[:, 0])
-            bits = found[some].view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+            bits = found.view(np.uint64)
+            sketches.extend(row.tobytes() for row in (mix(bits) >> np.uint64(56)).astype(np.uint8))
+            bits = bits[some].reshape(-1, BANDS, BAND_ROWS)
             key = np.broadcast_to(band, bits.shape[:2])
             for row in range(BAND_ROWS):
                 key = mix(key + bits[:, :, row])
             keys.append(key.ravel())
             sizes.append(some * BANDS)
-        offsets = np.append(0, np.cumsum(np.concatenate(sizes))) if sizes else np.zeros(1)
-        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-        yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat))
+        offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+        yield pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).view(np.int64))),
+             pa.array(sketches, pa.binary())], names=["keys", "sketch"])
 
 
-def band_keys(text: Column) -> Column:
-    """One key for each band of the text's signature; none for a text without a word."""
-    return F.arrow_udf(_band_keys, "array<long>")(text)
+def signed(text: Column) -> Column:
+    """Struct of ``keys``, one for each band of the text's signature, and ``sketch``, a byte for each register.
+
+    A text without a word has no keys.
+    """
+    return F.arrow_udf(_signed, "struct<keys: array<long>, sketch: binary>")(text)
+
+
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, _REGISTERS) for x in (left, right))
+    return pa.array((a == b).sum(axis=1).astype(np.int32), pa.int32())
+
+
+def agreement(left: Column, right: Column) -> Column:
+    """Number of registers in which two sketches agree."""
+    return F.arrow_udf(_agreement, "int")(left, right)
+
+
+def fewest_agreements(similarity: float) -> int:
+    """Registers in which texts so similar agree at least; fewer happen once in over 10**8 pairs."""
+    return int(_REGISTERS * similarity - 6 * (_REGISTERS * similarity * (1 - similarity)) ** 0.5)
 
 
 def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -121,26 +143,63 @@ def overlap(left: Column, right: Column) -> Column:
     return F.arrow_udf(_overlap, "double")(left, right)
 
 
-def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Groups of different texts that are near-copies: ``node``, ``root``, both MD5 digests of texts."""
-    texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
-    keyed = corpus.kept(texts.select("digest", band_keys(F.col("text")).alias("keys"))
-                        .groupBy("digest").agg(F.first("keys").alias("keys"))
-                        .select("digest", F.explode("keys").alias("key")))
-    buckets = (keyed.groupBy(F.col("key").alias("bucket"))
-               .agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high"))
-    # Bands differ in the member that the others are compared with, which also joins chains of copies.
-    pivot = F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high"))
-    pairs = corpus.kept(keyed.join(buckets, F.col("key") == F.col("bucket"))
-                        .select(F.col("digest").alias("a"), pivot.alias("b")).where("a != b")
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "wanted")
+def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of text digests whose bags overlap enough."""
+    left, right = sketches.toDF("a", "left"), sketches.toDF("b", "right")
+    likely = corpus.kept(pairs.join(left, "a").join(right, "b").where(
+        agreement(F.col("left"), F.col("right")) >= fewest_agreements(similarity)).select("a", "b"))
+    wanted = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "wanted")
     wanted = corpus.kept(texts.join(checked_broadcast(wanted), F.col("digest") == F.col("wanted"), "left_semi")
                          .groupBy("digest").agg(F.first("text").alias("text")))
     left, right = wanted.toDF("a", "left"), wanted.toDF("b", "right")
-    alike = (pairs.join(left, "a").join(right, "b")
-             .where(overlap(F.col("left"), F.col("right")) >= similarity).select("a", "b"))
-    return corpus.kept(components(alike))
+    return corpus.kept(likely.join(left, "a").join(right, "b")
+                       .where(overlap(F.col("left"), F.col("right")) >= similarity).select("a", "b"))
+
+
+def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Groups of different texts that are near-copies: ``node``, ``root``, both MD5 digests of texts.
+
+    Each round takes some members of every bucket, its pivots, and compares them
+    with the members that no link joins them to yet.  Pivots have then met the
+    whole bucket and leave it.  The next round takes more of them, and rounds go
+    on while they find links.  So a large group of copies is settled by its first
+    pivot, and buckets of up to six texts are always compared in full.
+    """
+    texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
+    marks = corpus.kept(texts.select("digest", signed(F.col("text")).alias("s")).groupBy("digest")
+                        .agg(F.first("s").alias("s")).select("digest", "s.keys", "s.sketch"))
+    sketches = marks.select("digest", "sketch")
+    keyed = marks.select("digest", F.explode("keys").alias("bucket"))
+    buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
+    # Members come in an order that differs from bucket to bucket.
+    members = corpus.kept(keyed.join(buckets, "bucket").select(
+        "bucket", "digest", F.xxhash64("digest", "bucket").alias("turn"), F.col("digest").alias("root")))
+    links = groups = None
+    pivots = 1
+    while True:
+        first = (members.withColumn("place", F.row_number().over(W.partitionBy("bucket").orderBy("turn", "digest")))
+                 .where(F.col("place") <= pivots)
+                 .select("bucket", F.col("digest").alias("pivot"), F.col("root").alias("pivot_root"),
+                         F.col("turn").alias("pivot_turn")))
+        first = corpus.kept(first)
+        pairs = corpus.kept(members.join(first, "bucket").where("root != pivot_root")
+                            .select(F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b"))
+                            .distinct())
+        found = _links(pairs, texts, sketches, similarity)
+        links = found if links is None else links.union(found)
+        if groups is not None and found.isEmpty():
+            return groups
+        groups = corpus.kept(components(links))
+        # Only buckets with texts that are still apart go on, without their pivots.
+        last = first.groupBy("bucket").agg(F.max("pivot_turn").alias("last"))
+        members = (members.join(last, "bucket").where(F.col("turn") > F.col("last")).drop("last", "root")
+                   .join(groups, F.col("digest") == F.col("node"), "left")
+                   .select("bucket", "digest", "turn", F.coalesce("root", "digest").alias("root")))
+        apart = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
+        if members.isEmpty():
+            return groups
+        pivots *= 4
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
