@@ -8,8 +8,8 @@ Jaccard similarity, the shared part of both bags.  Bands of registers bring
 similar texts together, and the exact overlap of the bags decides.
 
 Equal texts are one text here until the end, so large groups of copies cost
-nothing.  Within a band's bucket texts are compared with a few of its members
-at a time, and only while they are not linked, never all with all.
+nothing.  Within a band's bucket texts are compared with one of its members at
+a time, and only while they are not linked, never all with all.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus
@@ -159,11 +158,11 @@ def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, similarity:
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are near-copies: ``node``, ``root``, both MD5 digests of texts.
 
-    Each round takes some members of every bucket, its pivots, and compares them
-    with the members that no link joins them to yet.  Pivots have then met the
-    whole bucket and leave it.  The next round takes more of them, and rounds go
-    on while they find links.  So a large group of copies is settled by its first
-    pivot, and buckets of up to six texts are always compared in full.
+    Each round takes one member of every bucket, its pivot, and compares it with
+    the members that no link joins it to yet.  The pivot has then met the whole
+    bucket and leaves it.  Rounds go on while they find links.  So a large group of
+    copies is settled by its first pivot, buckets of up to three texts are always
+    compared in full, and a round's work grows with the number of texts.
     """
     texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
     marks = corpus.kept(texts.select("digest", signed(F.col("text")).alias("s")).groupBy("digest")
@@ -175,31 +174,26 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = corpus.kept(keyed.join(buckets, "bucket").select(
         "bucket", "digest", F.xxhash64("digest", "bucket").alias("turn"), F.col("digest").alias("root")))
     links = groups = None
-    pivots = 1
     while True:
-        first = (members.withColumn("place", F.row_number().over(W.partitionBy("bucket").orderBy("turn", "digest")))
-                 .where(F.col("place") <= pivots)
-                 .select("bucket", F.col("digest").alias("pivot"), F.col("root").alias("pivot_root"),
-                         F.col("turn").alias("pivot_turn")))
-        first = corpus.kept(first)
-        pairs = corpus.kept(members.join(first, "bucket").where("root != pivot_root")
-                            .select(F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b"))
-                            .distinct())
+        pivots = members.groupBy("bucket").agg(F.min(F.struct("turn", "digest", "root")).alias("p"))
+        pivots = corpus.kept(pivots.select("bucket", F.col("p.turn").alias("pivot_turn"), F.col("p.digest").alias("pivot"),
+                                           F.col("p.root").alias("pivot_root")))
+        met = members.join(pivots, "bucket")
+        pairs = corpus.kept(met.where("root != pivot_root").select(
+            F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct())
         found = _links(pairs, texts, sketches, similarity)
         links = found if links is None else links.union(found)
         if groups is not None and found.isEmpty():
             return groups
         groups = corpus.kept(components(links))
         # Only buckets with texts that are still apart go on, without their pivots.
-        last = first.groupBy("bucket").agg(F.max("pivot_turn").alias("last"))
-        members = (members.join(last, "bucket").where(F.col("turn") > F.col("last")).drop("last", "root")
+        members = (met.where("turn > pivot_turn").select("bucket", "digest", "turn")
                    .join(groups, F.col("digest") == F.col("node"), "left")
                    .select("bucket", "digest", "turn", F.coalesce("root", "digest").alias("root")))
         apart = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
         if members.isEmpty():
             return groups
-        pivots *= 4
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
