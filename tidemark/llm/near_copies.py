@@ -170,14 +170,12 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     sketches = marks.select("digest", "sketch")
     keyed = marks.select("digest", F.explode("keys").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    # Members come in an order that differs from bucket to bucket.
-    members = corpus.kept(keyed.join(buckets, "bucket").select(
-        "bucket", "digest", F.xxhash64("digest", "bucket").alias("turn"), F.col("digest").alias("root")))
+    members = corpus.kept(keyed.join(buckets, "bucket").select("bucket", "digest", F.col("digest").alias("root")))
     links = groups = None
     while True:
-        pivots = members.groupBy("bucket").agg(F.min(F.struct("turn", "digest", "root")).alias("p"))
-        pivots = corpus.kept(pivots.select("bucket", F.col("p.turn").alias("pivot_turn"), F.col("p.digest").alias("pivot"),
-                                           F.col("p.root").alias("pivot_root")))
+        # The smallest digest: the buckets of a large group then share their pivots, and pairs repeat.
+        pivots = members.groupBy("bucket").agg(F.min(F.struct("digest", "root")).alias("p"))
+        pivots = pivots.select("bucket", F.col("p.digest").alias("pivot"), F.col("p.root").alias("pivot_root"))
         met = members.join(pivots, "bucket")
         pairs = corpus.kept(met.where("root != pivot_root").select(
             F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct())
@@ -187,9 +185,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             return groups
         groups = corpus.kept(components(links))
         # Only buckets with texts that are still apart go on, without their pivots.
-        members = (met.where("turn > pivot_turn").select("bucket", "digest", "turn")
+        members = (met.where("digest > pivot").select("bucket", "digest")
                    .join(groups, F.col("digest") == F.col("node"), "left")
-                   .select("bucket", "digest", "turn", F.coalesce("root", "digest").alias("root")))
+                   .select("bucket", "digest", F.coalesce("root", "digest").alias("root")))
         apart = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
         if members.isEmpty():
