@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
 from tests.conftest import data_dir, duck, spark_rows, duck_rows
-from tidemark.plans import streams
+from tidemark.plans import changes, streams
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import run_store
 from tidemark.streaming import refresh
@@ -54,12 +55,49 @@ def test_replayed_batch_changes_nothing(spark):
     inputs = Inputs(spark, source)
     batch = inputs.readings.limit(500).persist()
     for _ in range(2):
-        refresh._upsert_latest(store, batch)
+        refresh._upsert_latest(store, batch, 0)
     n = store.read(refresh.LATEST, refresh.LATEST_SCHEMA).count()
     assert n == batch.select("reading_id").distinct().count()
     batch.unpersist()
 
 
+def test_stop_between_the_two_writes_loses_no_day(spark, scratch, monkeypatch):
+    """A correction moves a reading to another day; the job stops before it has written the totals."""
+    cats = Inputs(spark, data_dir("sf0.001")).categories
+    store = run_store(spark, "test")
+    checkpoint = refresh.checkpoint_path(store, "readings")
+
+    def deliver(name: str, rows: list[tuple]) -> None:
+        columns = ["reading_id", "category", "event_time", "amount", "feed", "source", "ingested_at", "note"]
+        values = [(i, "A", dt.datetime(2025, 5, day, 12), amount, "daily", "s", dt.datetime(2025, 5, 9, hour), None)
+                  for i, day, amount, hour in rows]
+        table = pa.table({c: [v[k] for v in values] for k, c in enumerate(columns)})
+        for c in ("event_time", "ingested_at"):
+            table = table.set_column(columns.index(c), c, table[c].cast(pa.timestamp("us", "UTC")))
+        pq.write_table(table.set_column(7, "note", pa.nulls(len(values), pa.string())), os.path.join(scratch, name))
+
+    def run() -> None:
+        refresh.readings_refresh_stream(table_stream(spark, scratch, "readings"), store, cats, checkpoint)
+
+    deliver("readings-0.parquet", [(1, 6, 100, 1), (2, 6, 10, 1), (3, 8, 1, 1)])
+    run()
+    deliver("readings-1.parquet", [(1, 8, 100, 2)])
+    write = store.replace_windows
+
+    def stops(name, *args, **kwargs):
+        if name == refresh.TOTALS:
+            raise RuntimeError("stopped")
+        write(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace_windows", stops)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(store, "replace_windows", write)
+    run()
+    assert {r.partition_date[:10]: r.value for r in refresh.read_totals(store).collect()} == {
+        "2025-05-06": 10, "2025-05-08": 101}
+
+
 def test_raw_upsert_with_older_batch_last_keeps_the_newest(spark, scratch):
     source = data_dir("sf0.001")
     table = pq.read_table(os.path.join(source, "daily_raw.parquet")).sort_by("loaded_at")
@@ -75,3 +113,16 @@ def test_raw_upsert_with_older_batch_last_keeps_the_newest(spark, scratch):
     from tidemark.plans import daily, layers
     got = spark_rows(layers.layer_columns(store.read(layers.RAW["daily"], layers.RAW_SCHEMA)))
     assert got == duck_rows(duck(source), daily.CURRENT_DAILY_RAW_SQL)
+
+
+def test_restatement_does_not_depend_on_the_order_of_feeds(spark, scratch):
+    source = data_dir("sf0.001")
+    for name in ("daily_raw", "weekly_raw"):
+        _split(source, name, scratch, 2 if name == "daily_raw" else 1)
+    store = run_store(spark, "test")
+    cats = Inputs(spark, source).categories
+    for grain, name in (("weekly", "weekly_raw"), ("daily", "daily_raw")):
+        refresh.restatement_stream(table_stream(spark, scratch, name, 1), store, cats,
+                                   refresh.checkpoint_path(store, name), grain)
+    got = spark_rows(streams.restated_exports(store))
+    assert got == duck_rows(duck(source), changes.STREAMING_RESTATEMENT_SQL)

@@ -136,37 +136,40 @@ def late_restatement(spark: SparkSession, folder: str,
     early.daily_raw = inputs.daily_raw.where(F.col("loaded_at") <= cut)
     early.weekly_raw = inputs.weekly_raw.where(F.col("loaded_at") <= cut)
     run_full_chain(store, early)
-    return restate(store, inputs, cut)
+    late = F.col("loaded_at") > cut
+    return restate(store, inputs.categories, inputs.daily_raw.where(late), inputs.weekly_raw.where(late))
 
 
-def restate(store: TableStore, inputs: Inputs, loaded_after: Column) -> DataFrame:
-    """Load deliveries after ``loaded_after`` into a built store and recompute what they affect.
+def restate(store: TableStore, categories: DataFrame, daily_feed: DataFrame, weekly_feed: DataFrame) -> DataFrame:
+    """Load new deliveries of both feeds into a store, which may be empty, and recompute what they affect.
 
     Returns the re-exported rows of the affected keys.
     """
     changed = []
-    for grain, feed in ((DAILY, inputs.daily_raw), (WEEKLY, inputs.weekly_raw)):
-        layers.load_raw(store, feed, inputs.categories, grain, loaded_after=loaded_after)
-        valid = validation.valid_raw(feed, inputs.categories, layers.LENGTH_DAYS[grain]).where(
-            F.col("loaded_at") > loaded_after).select("window_date", "category").distinct()
+    for grain, feed in ((DAILY, daily_feed), (WEEKLY, weekly_feed)):
+        layers.load_raw(store, feed, categories, grain)
+        valid = validation.valid_raw(feed, categories, layers.LENGTH_DAYS[grain]).select(
+            "window_date", "category").distinct()
         # The changed keys are few; they are computed once and reused by every step below.
         changed.append(valid.persist())
     days, weeks = changed
     day_windows = TableStore.windows_of(days)
     week_windows = TableStore.windows_of(weeks)
-    weekly_grid = grids.grid(inputs.categories, grids.WEEKLY).select(
-        "window_date", F.col("static_partition").alias("category"))
-    # Weeks of changed days must be in the calendar; a changed weekly key is restated as delivered.
+    exported = store.read_or_empty(layers.EXPORT[WEEKLY], layers.EXPORT_SCHEMA)
+    weekly_grid = grids.grid(categories, grids.WEEKLY).select("window_date", "static_partition").union(
+        exported.select("window_date", "static_partition")).withColumnRenamed("static_partition", "category")
+    # Weeks of changed days must be in the calendar or exported before; a changed weekly key is restated as delivered.
     of_days = days.select(week_start("window_date", "TUE").alias("window_date"), "category").join(
         weekly_grid, ["window_date", "category"], "left_semi")
-    week_keys = weeks.unionByName(of_days).distinct().withColumnRenamed("category", "static_partition")
+    # Written down, as the exports that it was read from are about to change.
+    week_keys = weeks.unionByName(of_days).distinct().withColumnRenamed("category", "static_partition").checkpoint()
     affected_weeks = TableStore.windows_of(week_keys)
     layers.refresh_windows(store, layers.read_raw(store, DAILY), layers.STAGING[DAILY], day_windows)
     layers.refresh_windows(store, store.read(layers.STAGING[DAILY], layers.LAYER_SCHEMA), layers.MART[DAILY],
                            day_windows)
     layers.refresh_windows(store, layers.read_raw(store, WEEKLY), layers.STAGING[WEEKLY], week_windows)
     layers.refresh_weekly_mart(store, weeks=affected_weeks)
-    daily_grid = grids.grid(inputs.categories, grids.DAILY).join(
+    daily_grid = grids.grid(categories, grids.DAILY).join(
         days.withColumnRenamed("category", "static_partition"), ["window_date", "static_partition"], "left_semi")
     weekly_keys = week_keys.select(
         key_text("window_date").alias("partition_date"), "static_partition", bound_text("window_date").alias("start_time"),
@@ -214,9 +217,9 @@ SELECT k.grain, {key_text_sql('k.d')} AS partition_date, k.c AS static_partition
 FROM (SELECT DISTINCT grain, d, c FROM cov) k LEFT JOIN tot t ON t.grain = k.grain AND t.d = k.d AND t.c = k.c
 """
 
-LATE_RESTATEMENT_SQL = f"""
-WITH cd AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('daily_raw', 1)}) WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'),
-cw AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('weekly_raw', 7)}) WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'),
+RESTATED_SQL = f"""
+WITH cd AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('daily_raw', 1)}) WHERE {{changed}}),
+cw AS (SELECT DISTINCT d, c FROM ({valid_raw_sql('weekly_raw', 7)}) WHERE {{changed}}),
 keys AS (SELECT 'day' AS grain, d, c FROM cd
          UNION SELECT 'week', d, c FROM cw
          UNION SELECT 'week', {tuesday_sql('d')}, c FROM cd
@@ -227,3 +230,6 @@ SELECT k.grain, {key_text_sql('k.d')} AS partition_date, k.c AS static_partition
 FROM keys k LEFT JOIN tot t ON t.grain = k.grain AND t.d = k.d AND t.c = k.c
 WHERE k.grain = 'week' OR k.d BETWEEN DATE '2025-05-01' AND DATE '2025-08-31'
 """
+
+LATE_RESTATEMENT_SQL = RESTATED_SQL.replace("{changed}", "loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'")
+STREAMING_RESTATEMENT_SQL = RESTATED_SQL.replace("{changed}", "TRUE")

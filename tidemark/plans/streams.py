@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import layers
 from tidemark.plans.daily import CURRENT_DAILY_RAW_SQL
 from tidemark.plans.sql_common import CURRENT_READINGS, VALID_READINGS, key_text_sql
 from tidemark.sources.readers import Inputs
-from tidemark.sources.store import run_store
+from tidemark.sources.store import TableStore, run_store
 from tidemark.streaming import refresh
 from tidemark.streaming.sources import table_stream
 
@@ -31,6 +32,24 @@ def streaming_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return layers.layer_columns(store.read_or_empty(layers.RAW[layers.DAILY], layers.RAW_SCHEMA))
 
 
+def streaming_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw feeds streamed into the stored layers; the daily and weekly exports that deliveries affected."""
+    inputs = Inputs(spark, folder)
+    store = run_store(spark, "streaming_restatement")
+    for grain, table in ((layers.DAILY, "daily_raw"), (layers.WEEKLY, "weekly_raw")):
+        refresh.restatement_stream(table_stream(spark, folder, table), store, inputs.categories,
+                                   refresh.checkpoint_path(store, table), grain)
+    return restated_exports(store)
+
+
+def restated_exports(store: TableStore) -> DataFrame:
+    """All exports of a store, ``grain`` being ``day`` or ``week``."""
+    daily, weekly = (store.read_or_empty(layers.EXPORT[grain], layers.EXPORT_SCHEMA).select(
+        F.lit(name).alias("grain"), "partition_date", "static_partition", "total_value", "record_count")
+        for grain, name in ((layers.DAILY, "day"), (layers.WEEKLY, "week")))
+    return daily.unionByName(weekly)
+
+
 def streaming_freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset and category, the latest successfully built window, from the run log as a stream."""
     store = run_store(spark, "streaming_freshness_monitor")

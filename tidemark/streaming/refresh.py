@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.periods import DAY_MICROS, key_text, utc_day
 from tidemark.operators import validation
 from tidemark.operators.validation import READING_PAYLOAD
-from tidemark.plans import layers
+from tidemark.plans import changes, layers
 from tidemark.sources.store import WINDOW, TableStore
 from tidemark.streaming.sources import run_until_caught_up
 
@@ -49,7 +50,41 @@ def raw_upsert_stream(stream: DataFrame, store: TableStore, categories: DataFram
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
-def _upsert_latest(store: TableStore, batch: DataFrame) -> list:
+def restatement_stream(stream: DataFrame, store: TableStore, categories: DataFrame, checkpoint: str,
+                       grain: str = layers.DAILY) -> None:
+    """Load each micro-batch of deliveries and restate the layers and exports of the keys it affects.
+
+    Streams of both feeds may share a store, one after the other, in any order.
+    """
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        none = store.spark.createDataFrame([], batch.schema)
+        batch = batch.persist()
+        try:
+            changes.restate(store, categories, *((batch, none) if grain == layers.DAILY else (none, batch)))
+        finally:
+            batch.unpersist()
+    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
+def _touched(store: TableStore, epoch: int, windows: list) -> list:
+    """The windows that a batch touches, together with those recorded when it was first tried.
+
+    They are recorded before the readings change: once a reading has moved to
+    another day, a replay can no longer tell which day it left.
+    """
+    path = store.path(f"touched_windows/{epoch}")
+    try:
+        recorded = {r[0] for r in store.spark.read.schema(f"{WINDOW} date").parquet(path).collect()}
+    except AnalysisException:
+        recorded = set()
+    every = sorted(recorded | set(windows))
+    if len(every) > len(recorded):
+        store.spark.createDataFrame([(w,) for w in every], f"{WINDOW} date").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+    return every
+
+
+def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list:
     """Keep one row per reading id, its newest version; return the windows whose rows changed."""
     rows = batch.select("reading_id", "category", "event_time", "amount", "feed", "source", "ingested_at").withColumn(
         WINDOW, F.coalesce(utc_day("event_time"), F.to_date(F.lit(NO_DAY))))
@@ -61,7 +96,7 @@ def _upsert_latest(store: TableStore, batch: DataFrame) -> list:
     stored = store.read(LATEST, LATEST_SCHEMA)
     ids = rows.select("reading_id")
     previous = stored.select("reading_id", WINDOW).join(ids, "reading_id", "left_semi")
-    windows = sorted(set(TableStore.windows_of(rows)) | set(TableStore.windows_of(previous)))
+    windows = _touched(store, epoch, TableStore.windows_of(rows) + TableStore.windows_of(previous))
     old = stored.where(F.col(WINDOW).isin(windows))
     kept = old.join(ids, "reading_id", "left_anti")
     contenders = old.join(ids, "reading_id", "left_semi").unionByName(rows)
@@ -82,11 +117,11 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
     Each micro-batch upserts its readings by id (newest version wins), then
     recomputes the totals of exactly the days whose readings changed.
     """
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.select("reading_id", "category", "event_time", "amount", "feed", "source",
                              "ingested_at").persist()
         try:
-            windows = _upsert_latest(store, batch)
+            windows = _upsert_latest(store, batch, epoch)
         finally:
             batch.unpersist()
         if not windows:
