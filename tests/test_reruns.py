@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
-from tidemark.plans import changes, layers
+from tidemark.plans import changes, daily, layers, streams
 from tidemark.plans.layers import DAILY, WEEKLY
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import TableStore
@@ -36,3 +37,38 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     run_until_caught_up(table_stream(spark, scratch, "load_runs").writeStream.format("parquet").option("path", out),
                         os.path.join(scratch, "progress"))
     assert spark.read.parquet(out).count() == runs.count() > 0
+
+
+def test_a_lasting_store_takes_one_day_after_the_other(spark, scratch):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    folders = {}
+    for name, days in (("first", ["2025-05-01"]), ("second", ["2025-05-02"]), ("both", ["2025-05-01", "2025-05-02"])):
+        folders[name] = os.path.join(scratch, name)
+        inputs.categories.write.parquet(os.path.join(folders[name], "categories.parquet"))
+        inputs.daily_raw.where(F.substring("partition_date", 1, 10).isin(days)).write.parquet(
+            os.path.join(folders[name], "daily_raw.parquet"))
+    store = os.path.join(scratch, "layers")
+
+    def files(day):
+        # Rejects are filed by month of arrival, so their folder of May is not one of a day.
+        return {os.path.join(folder, f) for folder, _, names in os.walk(store) for f in names
+                if f"window_date={day}" in folder and "quarantine" not in folder}
+
+    daily.daily_end_to_end(spark, folders["first"], store, dt.datetime(2025, 5, 2, 1))
+    before = files("2025-05-01")
+    out = daily.daily_end_to_end(spark, folders["second"], store, dt.datetime(2025, 5, 3, 1))
+    assert before and files("2025-05-01") == before and files("2025-05-02")
+    assert spark_rows(out) == spark_rows(
+        daily.daily_end_to_end(spark, folders["both"], as_of=dt.datetime(2025, 5, 3, 1)))
+
+
+def test_readings_after_the_default_calendar_count_when_asked_for(spark, scratch):
+    # Made up for this test: one reading of 2026.
+    row = Inputs(spark, data_dir("sf0.001")).readings.limit(1).withColumns({
+        "category": F.lit("A"), "feed": F.lit("daily"), "amount": F.lit(7).cast("long"),
+        "event_time": F.lit("2026-02-03T10:00:00Z").cast("timestamp")})
+    row.write.parquet(os.path.join(scratch, "readings.parquet"))
+    spark.createDataFrame([("A",)], "category string").write.parquet(os.path.join(scratch, "categories.parquet"))
+    assert streams.streaming_readings_refresh(spark, scratch).count() == 0
+    out = streams.streaming_readings_refresh(spark, scratch, end_day=dt.date(2026, 3, 1)).collect()
+    assert [(r.partition_date, r.value) for r in out] == [("2026-02-03 00:00:00", 7)]

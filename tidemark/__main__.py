@@ -2,6 +2,7 @@
 
     python -m tidemark weekly.weekly_end_to_end /data/partitions --show 20
     python -m tidemark feeds.missing_partitions /data/partitions --output /data/reports/missing
+    python -m tidemark daily.daily_end_to_end /data/today --store /data/layers --as-of 2026-03-02T01:00
 
 A job is named ``<module>.<function>`` of ``tidemark.plans``; it reads the input
 tables of the folder and its result is shown or written as Parquet.
@@ -10,7 +11,9 @@ tables of the folder and its result is shown or written as Parquet.
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +36,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of printing it")
+    parser.add_argument("--store", help="folder of a lasting store that the job continues, instead of a new one")
+    parser.add_argument("--as-of", type=_dt.datetime.fromisoformat, help="time up to which partitions are due, UTC")
     args = parser.parse_args(argv)
     job = resolve(args.job)
+    options = {name: value for name, value in (("store", args.store), ("as_of", args.as_of)) if value is not None}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
     spark = SparkSession.builder.appName(f"tidemark {args.job}").getOrCreate()
-    result = job(spark, args.folder)
+    result = job(spark, args.folder, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

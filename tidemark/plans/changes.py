@@ -26,20 +26,19 @@ from tidemark.sources.readers import Inputs
 from tidemark.sources.store import TableStore, run_store
 
 UTC = _dt.timezone.utc
-FIRST_DAY, LAST_DAY = _dt.date(2025, 5, 1), _dt.date(2025, 8, 31)
-FIRST_WEEK, LAST_WEEK = _dt.date(2025, 5, 6), _dt.date(2025, 8, 19)
 
 
 def _grain(asset: Column) -> Column:
     return F.when(asset.contains("weekly"), F.lit("week")).otherwise(F.lit("day"))
 
 
-def expand_requests(requests: DataFrame, categories: DataFrame) -> DataFrame:
+def expand_requests(requests: DataFrame, categories: DataFrame,
+                    as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Each backfill request expanded into the (grain, window_date, category) partitions it covers.
 
     Reversed ranges are ignored.  Daily assets cover the days of [start, end)
-    within the daily calendar; weekly assets cover every Tuesday week of the
-    weekly calendar that overlaps the range.  A NULL category list means all
+    that are due at ``as_of`` in the daily calendar; weekly assets cover every due
+    Tuesday week of the weekly calendar that overlaps the range.  A NULL category list means all
     categories; listed codes are cleaned and unknown ones dropped.
     """
     every = category_array(categories)
@@ -47,10 +46,13 @@ def expand_requests(requests: DataFrame, categories: DataFrame) -> DataFrame:
     cats = F.when(F.col("categories").isNull(), every).otherwise(F.array_intersect(listed, every))
     reqs = requests.where(F.col("range_end") >= F.col("range_start")).select(
         "request_id", "asset", _grain(F.col("asset")).alias("grain"), "range_start", "range_end", cats.alias("cats"))
-    day_lo = F.greatest(F.col("range_start"), F.lit(FIRST_DAY))
-    day_hi = F.least(F.date_sub("range_end", 1), F.lit(LAST_DAY))
-    week_lo = F.greatest(week_start("range_start", "TUE"), F.lit(FIRST_WEEK))
-    week_hi = F.least(week_start(F.date_sub("range_end", 1), "TUE"), F.lit(LAST_WEEK))
+    # Before the first window is due, the last one lies before the first, and nothing is covered.
+    (first_day, last_day), (first_week, last_week) = (
+        (c.first_window(), c.last_window(as_of)) for c in (grids.DAILY, grids.WEEKLY))
+    day_lo = F.greatest(F.col("range_start"), F.lit(first_day))
+    day_hi = F.least(F.date_sub("range_end", 1), F.lit(last_day))
+    week_lo = F.greatest(week_start("range_start", "TUE"), F.lit(first_week))
+    week_hi = F.least(week_start(F.date_sub("range_end", 1), "TUE"), F.lit(last_week))
     lo = F.when(F.col("grain") == "day", day_lo).otherwise(week_lo)
     hi = F.when(F.col("grain") == "day", day_hi).otherwise(week_hi)
     step = F.when(F.col("grain") == "day", F.expr("INTERVAL 1 DAYS")).otherwise(F.expr("INTERVAL 7 DAYS"))
@@ -70,7 +72,8 @@ def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
         F.min("request_id").alias("request_id"), F.count(F.lit(1)).alias("n_requests"))
 
 
-def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
+def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame,
+            as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the chain for ``keys`` (``grain, window_date, category``) and return their export rows.
 
     Raw, staging, mart and export tables are each written once, for the
@@ -98,7 +101,7 @@ def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
     layers.refresh_weekly_mart(store, weeks=store.windows_of(week_keys))
     out = []
     for grain, k in ((DAILY, day_keys), (WEEKLY, week_keys)):
-        grid = grids.grid(inputs.categories, grids.DAILY if grain == DAILY else grids.WEEKLY).join(
+        grid = layers.default_grid(inputs.categories, grain, as_of).join(
             k.withColumnRenamed("category", "static_partition"), ["window_date", "static_partition"], "left_semi")
         layers.export(store, grid, grain)
         out.append(layers.read_export(store, grain).select(
@@ -107,40 +110,45 @@ def rebuild(store: TableStore, inputs: Inputs, keys: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def range_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def range_backfill(spark: SparkSession, folder: str, store: str | None = None,
+                   as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild every requested range at both grains and return the rebuilt export rows.
 
     Copies of a request (equal but for id and time) count once; the result per
     key equals a full build.
     """
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "range_backfill")
-    covered = expand_requests(inputs.backfill_requests, inputs.categories)
+    store = run_store(spark, "range_backfill", store)
+    covered = expand_requests(inputs.backfill_requests, inputs.categories, as_of)
     keys = covered.select("grain", "window_date", "category").distinct()
-    return rebuild(store, inputs, keys)
+    return rebuild(store, inputs, keys, as_of)
 
 
 def late_restatement(spark: SparkSession, folder: str,
-                     loaded_after: _dt.datetime = _dt.datetime(2025, 8, 20, tzinfo=UTC)) -> DataFrame:
+                     loaded_after: _dt.datetime = _dt.datetime(2025, 8, 20, tzinfo=UTC),
+                     store: str | None = None, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Restate only the daily and weekly exports that deliveries loaded after ``loaded_after`` affect.
 
-    The chain is first built from the deliveries loaded up to ``loaded_after``.
+    Without ``store``, the path of a lasting store that already holds them, the
+    chain is first built from the deliveries loaded up to ``loaded_after``.
     The later deliveries are then loaded as corrections: their days, their
     weeks and the Tuesday weeks of their days are recomputed and re-exported;
     no other window is rewritten.
     """
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "late_restatement")
+    tables = run_store(spark, "late_restatement", store)
     cut = instant(loaded_after)
-    early = Inputs(spark, folder)
-    early.daily_raw = inputs.daily_raw.where(F.col("loaded_at") <= cut)
-    early.weekly_raw = inputs.weekly_raw.where(F.col("loaded_at") <= cut)
-    run_full_chain(store, early)
+    if store is None:
+        early = Inputs(spark, folder)
+        early.daily_raw = inputs.daily_raw.where(F.col("loaded_at") <= cut)
+        early.weekly_raw = inputs.weekly_raw.where(F.col("loaded_at") <= cut)
+        run_full_chain(tables, early)
     late = F.col("loaded_at") > cut
-    return restate(store, inputs.categories, inputs.daily_raw.where(late), inputs.weekly_raw.where(late))
+    return restate(tables, inputs.categories, inputs.daily_raw.where(late), inputs.weekly_raw.where(late), as_of)
 
 
-def restate(store: TableStore, categories: DataFrame, daily_feed: DataFrame, weekly_feed: DataFrame) -> DataFrame:
+def restate(store: TableStore, categories: DataFrame, daily_feed: DataFrame, weekly_feed: DataFrame,
+            as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Load new deliveries of both feeds into a store, which may be empty, and recompute what they affect.
 
     Returns the re-exported rows of the affected keys.
@@ -156,7 +164,7 @@ def restate(store: TableStore, categories: DataFrame, daily_feed: DataFrame, wee
     day_windows = TableStore.windows_of(days)
     week_windows = TableStore.windows_of(weeks)
     exported = store.read_or_empty(layers.EXPORT[WEEKLY], layers.EXPORT_SCHEMA)
-    weekly_grid = grids.grid(categories, grids.WEEKLY).select("window_date", "static_partition").union(
+    weekly_grid = layers.default_grid(categories, WEEKLY, as_of).select("window_date", "static_partition").union(
         exported.select("window_date", "static_partition")).withColumnRenamed("static_partition", "category")
     # Weeks of changed days must be in the calendar or exported before; a changed weekly key is restated as delivered.
     of_days = days.select(week_start("window_date", "TUE").alias("window_date"), "category").join(
@@ -169,7 +177,7 @@ def restate(store: TableStore, categories: DataFrame, daily_feed: DataFrame, wee
                            day_windows)
     layers.refresh_windows(store, layers.read_raw(store, WEEKLY), layers.STAGING[WEEKLY], week_windows)
     layers.refresh_weekly_mart(store, weeks=affected_weeks)
-    daily_grid = grids.grid(categories, grids.DAILY).join(
+    daily_grid = layers.default_grid(categories, DAILY, as_of).join(
         days.withColumnRenamed("category", "static_partition"), ["window_date", "static_partition"], "left_semi")
     weekly_keys = week_keys.select(
         key_text("window_date").alias("partition_date"), "static_partition", bound_text("window_date").alias("start_time"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.bounds import parse_instant
 from tidemark.functions.periods import instant
-from tidemark.operators import validation
+from tidemark.operators import grids, validation
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY
 from tidemark.plans.sql_common import (
@@ -56,10 +56,10 @@ def partition_lookup(spark: SparkSession, folder: str, asset: str = "mart_daily_
     return inputs.daily_mart_state.join(failed, ["partition_date", "static_partition"], "left_semi")
 
 
-def daily_raw_load(spark: SparkSession, folder: str) -> DataFrame:
+def daily_raw_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the daily feed: validate, quarantine rejects, keep one current row per key."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "daily_raw_load")
+    store = run_store(spark, "daily_raw_load", store)
     layers.load_raw(store, inputs.daily_raw, inputs.categories, DAILY)
     return layers.layer_columns(layers.read_raw(store, DAILY))
 
@@ -118,19 +118,28 @@ def daily_models_refresh(spark: SparkSession, folder: str,
     return layers.layer_columns(store.read(layers.MART[DAILY], STATE_SCHEMA))
 
 
-def run_daily_chain(store: TableStore, inputs: Inputs) -> None:
-    """Load the daily feed, stage it, build the mart and export every daily grid key."""
+def run_daily_chain(store: TableStore, inputs: Inputs, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> None:
+    """Load the daily feed, stage it, build the mart and export every daily grid key due at ``as_of``.
+
+    In a store with earlier loads only the delivered windows, and those that
+    became due since, are written.
+    """
+    windows = layers.delivered_windows(store, inputs.daily_raw, inputs.categories, DAILY)
     layers.load_raw(store, inputs.daily_raw, inputs.categories, DAILY)
-    layers.refresh_copy(store, layers.read_raw(store, DAILY), layers.STAGING[DAILY])
-    layers.refresh_copy(store, store.read(layers.STAGING[DAILY], STATE_SCHEMA), layers.MART[DAILY])
-    layers.export(store, layers.default_grid(inputs.categories, DAILY), DAILY)
+    layers.refresh_windows(store, layers.read_raw(store, DAILY), layers.STAGING[DAILY], windows)
+    layers.refresh_windows(store, store.read(layers.STAGING[DAILY], STATE_SCHEMA), layers.MART[DAILY], windows)
+    layers.export_due(store, inputs.categories, DAILY, windows, as_of)
 
 
-def daily_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole daily job from the raw feed to the export of every daily grid key."""
+def daily_end_to_end(spark: SparkSession, folder: str, store: str | None = None,
+                     as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
+    """Whole daily job from the raw feed to the export of every daily grid key due at ``as_of``.
+
+    With ``store``, the path of a lasting store, the folder may hold new deliveries only.
+    """
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "daily_end_to_end")
-    run_daily_chain(store, inputs)
+    store = run_store(spark, "daily_end_to_end", store)
+    run_daily_chain(store, inputs, as_of)
     return layers.read_export(store, DAILY)
 
 

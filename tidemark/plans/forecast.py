@@ -19,13 +19,12 @@ def partition_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     Missing: a due daily grid key with no valid delivery.  Late: a key whose
     first valid delivery arrived more than a day after its window ended.
-    The prediction comes from the category's weekday profile of current
-    values; late keys also carry their delivered value for comparison.
+    The prediction comes from the category's weekday profile of values that
+    came in time; late keys also carry their delivered value for comparison.
     """
     inputs = Inputs(spark, folder)
     valid = validation.valid_raw(inputs.daily_raw, inputs.categories, validation.DAILY_DAYS)
     current = validation.latest_per_key(valid, ["window_date", "category"], ["loaded_at", "load_id"], ["value"])
-    profile = forecast.fit_profile(current)
     grid = layers.default_grid(inputs.categories, "daily")
     missing = status.missing_keys(grid, valid).select(
         "window_date", F.col("static_partition").alias("category"), F.lit("missing").alias("reason"),
@@ -34,9 +33,10 @@ def partition_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
     late_keys = first.where(
         F.unix_micros("first_at") > F.unix_date(F.date_add("window_date", 1)).cast("long") * F.lit(DAY_MICROS)
         + F.lit(LATE_SLACK_MICROS)).select("window_date", "category")
+    profile = forecast.fit_profile(current.join(late_keys, ["window_date", "category"], "left_anti"))
     late = current.join(late_keys, ["window_date", "category"], "left_semi").select(
         "window_date", "category", F.lit("late").alias("reason"), F.col("value").alias("actual_value"))
     predicted = forecast.predict(missing.unionByName(late), profile)
     return predicted.select(
         key_text("window_date").alias("partition_date"), F.col("category").alias("static_partition"), "reason",
-        "predicted_value", "basis", "n_history", "actual_value")
+        "predicted_value", "weekday_weight", "n_history", "actual_value")

@@ -26,6 +26,7 @@ from tidemark.sources import schemas
 from tidemark.sources.store import TableStore
 
 DAILY, WEEKLY = "daily", "weekly"
+CALENDAR = {DAILY: grids.DAILY, WEEKLY: grids.WEEKLY}
 LENGTH_DAYS = {DAILY: validation.DAILY_DAYS, WEEKLY: validation.WEEKLY_DAYS}
 
 RAW = {DAILY: "daily_raw_data", WEEKLY: "weekly_raw_data"}
@@ -177,5 +178,24 @@ def read_export(store: TableStore, grain: str) -> DataFrame:
     return marts.export_columns(store.read(EXPORT[grain], EXPORT_SCHEMA))
 
 
-def default_grid(categories: DataFrame, grain: str) -> DataFrame:
-    return grids.grid(categories, grids.DAILY if grain == DAILY else grids.WEEKLY)
+def default_grid(categories: DataFrame, grain: str, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
+    """Every key of the grain's calendar that is due at ``as_of``."""
+    return grids.grid(categories, CALENDAR[grain], as_of)
+
+
+def delivered_windows(store: TableStore, feed: DataFrame, categories: DataFrame, grain: str) -> list[_dt.date]:
+    """Windows with valid deliveries in ``feed``; none before staging is first built, which reads every row."""
+    if not store.exists(STAGING[grain], LAYER_SCHEMA):
+        return []
+    return TableStore.windows_of(validation.valid_raw(feed, categories, LENGTH_DAYS[grain]))
+
+
+def export_due(store: TableStore, categories: DataFrame, grain: str, changed: list[_dt.date],
+               as_of: _dt.datetime) -> None:
+    """Export the due keys of the ``changed`` windows, and every due key that has no export yet."""
+    due = default_grid(categories, grain, as_of)
+    if store.exists(EXPORT[grain], EXPORT_SCHEMA):
+        key = ["window_date", "static_partition"]
+        done = store.read(EXPORT[grain], EXPORT_SCHEMA).select(*key)
+        due = due.where(F.col("window_date").isin(changed)).unionByName(due.join(done, key, "left_anti")).distinct()
+    export(store, due, grain)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.periods import DAY_MICROS, key_text, week_start
-from tidemark.operators import ingest, marts, validation
+from tidemark.operators import grids, ingest, marts, validation
 from tidemark.operators.profiling import quantiles
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY
@@ -61,8 +61,9 @@ def readings_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return validation.latest_readings(readings)
 
 
-def _current(inputs: Inputs, feed: str | None) -> DataFrame:
-    return validation.current_readings(inputs.readings, inputs.categories, feed)
+def _current(inputs: Inputs, feed: str | None, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
+    """Current valid readings of the days before that of ``as_of``."""
+    return validation.current_readings(inputs.readings, inputs.categories, feed, end_day=as_of.date())
 
 
 def readings_ingest_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,31 +82,33 @@ def readings_ingest_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return layers.layer_columns(store.read(layers.RAW[WEEKLY], layers.LAYER_SCHEMA))
 
 
-def daily_export_from_readings(spark: SparkSession, folder: str) -> DataFrame:
+def daily_export_from_readings(spark: SparkSession, folder: str,
+                               as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """From facts to the daily export: ingest daily-feed readings, build the mart, export the grid."""
     inputs = Inputs(spark, folder)
     store = run_store(spark, "daily_export_from_readings")
-    store.build(layers.RAW[DAILY], ingest.ingest_daily(_current(inputs, "daily")))
+    store.build(layers.RAW[DAILY], ingest.ingest_daily(_current(inputs, "daily", as_of)))
     store.build(layers.MART[DAILY], store.read(layers.RAW[DAILY], layers.LAYER_SCHEMA))
-    layers.export(store, layers.default_grid(inputs.categories, DAILY), DAILY)
+    layers.export(store, layers.default_grid(inputs.categories, DAILY, as_of), DAILY)
     return layers.read_export(store, DAILY)
 
 
-def weekly_export_from_readings(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_export_from_readings(spark: SparkSession, folder: str,
+                                as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """From facts to the weekly export: weekly-feed sums beside daily-feed sums per Tuesday week."""
     inputs = Inputs(spark, folder)
     store = run_store(spark, "weekly_export_from_readings")
-    # De-duplicated once, feeding both raw layers.
-    current = _current(inputs, None).persist()
+    # One pass over the facts; only a row per day, category and feed is kept for both raw layers.
+    totals = ingest.day_totals(_current(inputs, None, as_of)).persist()
     try:
-        store.build(layers.RAW[DAILY], ingest.ingest_daily(current.where(F.col("feed") == "daily")))
-        store.build(layers.RAW[WEEKLY], ingest.ingest_weekly(current.where(F.col("feed") == "weekly")))
+        store.build(layers.RAW[DAILY], ingest.ingest_daily(totals.where(F.col("feed") == "daily")))
+        store.build(layers.RAW[WEEKLY], ingest.ingest_weekly(totals.where(F.col("feed") == "weekly")))
     finally:
-        current.unpersist()
+        totals.unpersist()
     weekly = store.read(layers.RAW[WEEKLY], layers.LAYER_SCHEMA)
     daily = store.read(layers.RAW[DAILY], layers.LAYER_SCHEMA)
     store.build(layers.MART[WEEKLY], marts.weekly_mart(weekly, daily))
-    layers.export(store, layers.default_grid(inputs.categories, WEEKLY), WEEKLY)
+    layers.export(store, layers.default_grid(inputs.categories, WEEKLY, as_of), WEEKLY)
     return layers.read_export(store, WEEKLY)
 
 

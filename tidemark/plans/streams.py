@@ -1,10 +1,17 @@
-"""Streaming jobs run over an input folder until caught up, returning the maintained table."""
+"""Streaming jobs run over an input folder until caught up, returning the maintained table.
+
+With ``store``, the path of a lasting store, a job goes on where its last run stopped.
+"""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import grids
+from tidemark.operators.validation import READINGS_END_DAY
 from tidemark.plans import layers
 from tidemark.plans.daily import CURRENT_DAILY_RAW_SQL
 from tidemark.plans.sql_common import CURRENT_READINGS, VALID_READINGS, key_text_sql
@@ -14,31 +21,33 @@ from tidemark.streaming import refresh
 from tidemark.streaming.sources import table_stream
 
 
-def streaming_readings_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_readings_refresh(spark: SparkSession, folder: str, store: str | None = None,
+                               end_day: _dt.date = READINGS_END_DAY) -> DataFrame:
     """Daily-feed totals per day and category kept current while readings stream in."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "streaming_readings_refresh")
+    store = run_store(spark, "streaming_readings_refresh", store)
     refresh.readings_refresh_stream(table_stream(spark, folder, "readings"), store, inputs.categories,
-                                    refresh.checkpoint_path(store, "readings"))
+                                    refresh.checkpoint_path(store, "readings"), end_day=end_day)
     return refresh.read_totals(store)
 
 
-def streaming_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_raw_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Raw daily deliveries streamed into the raw table, each key holding its current delivery."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "streaming_raw_upsert")
+    store = run_store(spark, "streaming_raw_upsert", store)
     refresh.raw_upsert_stream(table_stream(spark, folder, "daily_raw"), store, inputs.categories,
                               refresh.checkpoint_path(store, "daily_raw"))
     return layers.layer_columns(store.read_or_empty(layers.RAW[layers.DAILY], layers.RAW_SCHEMA))
 
 
-def streaming_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_restatement(spark: SparkSession, folder: str, store: str | None = None,
+                          as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
     """Both raw feeds streamed into the stored layers; the daily and weekly exports that deliveries affected."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "streaming_restatement")
+    store = run_store(spark, "streaming_restatement", store)
     for grain, table in ((layers.DAILY, "daily_raw"), (layers.WEEKLY, "weekly_raw")):
         refresh.restatement_stream(table_stream(spark, folder, table), store, inputs.categories,
-                                   refresh.checkpoint_path(store, table), grain)
+                                   refresh.checkpoint_path(store, table), grain, as_of)
     return restated_exports(store)
 
 
@@ -50,20 +59,21 @@ def restated_exports(store: TableStore) -> DataFrame:
     return daily.unionByName(weekly)
 
 
-def streaming_freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_freshness_monitor(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per asset and category, the latest successfully built window, from the run log as a stream."""
-    store = run_store(spark, "streaming_freshness_monitor")
+    store = run_store(spark, "streaming_freshness_monitor", store)
     refresh.freshness_monitor_stream(table_stream(spark, folder, "load_runs"), store,
                                      refresh.checkpoint_path(store, "load_runs"))
     return store.read_or_empty(refresh.FRESHNESS, refresh.FRESHNESS_SCHEMA).drop("window_date")
 
 
-def streaming_late_detector(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_late_detector(spark: SparkSession, folder: str, store: str | None = None,
+                            end_day: _dt.date = READINGS_END_DAY) -> DataFrame:
     """Daily partitions that received readings after their day ended plus one hour, from a stream."""
     inputs = Inputs(spark, folder)
-    store = run_store(spark, "streaming_late_detector")
+    store = run_store(spark, "streaming_late_detector", store)
     refresh.late_detector_stream(table_stream(spark, folder, "readings"), store, inputs.categories,
-                                 refresh.checkpoint_path(store, "readings"))
+                                 refresh.checkpoint_path(store, "readings"), end_day=end_day)
     return store.read_or_empty(refresh.LATE, refresh.LATE_SCHEMA).drop("window_date")
 
 

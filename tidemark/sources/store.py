@@ -58,8 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def run_store(spark: SparkSession, label: str) -> "TableStore":
-    """A new, empty store for one run, under the shared folder."""
+def run_store(spark: SparkSession, label: str, lasting: str | None = None) -> "TableStore":
+    """The ``lasting`` store at that path, or else a new, empty one for this run under the shared folder."""
+    if lasting is not None:
+        shared_dir(spark)
+        return TableStore(spark, lasting)
     root = os.path.join(shared_dir(spark), "tidemark-runs", f"{label}-{uuid.uuid4().hex[:12]}")
     return TableStore(spark, root)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.periods import DAY_MICROS, key_text, utc_day
-from tidemark.operators import validation
+from tidemark.operators import grids, validation
 from tidemark.operators.validation import READING_PAYLOAD
 from tidemark.plans import changes, layers
 from tidemark.sources.store import WINDOW, TableStore
@@ -51,7 +52,7 @@ def raw_upsert_stream(stream: DataFrame, store: TableStore, categories: DataFram
 
 
 def restatement_stream(stream: DataFrame, store: TableStore, categories: DataFrame, checkpoint: str,
-                       grain: str = layers.DAILY) -> None:
+                       grain: str = layers.DAILY, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> None:
     """Load each micro-batch of deliveries and restate the layers and exports of the keys it affects.
 
     Streams of both feeds may share a store, one after the other, in any order.
@@ -60,7 +61,8 @@ def restatement_stream(stream: DataFrame, store: TableStore, categories: DataFra
         none = store.spark.createDataFrame([], batch.schema)
         batch = batch.persist()
         try:
-            changes.restate(store, categories, *((batch, none) if grain == layers.DAILY else (none, batch)))
+            changes.restate(store, categories, *((batch, none) if grain == layers.DAILY else (none, batch)),
+                            as_of)
         finally:
             batch.unpersist()
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -111,11 +113,12 @@ def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list:
 
 
 def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: DataFrame, checkpoint: str,
-                            feed: str = "daily") -> None:
+                            feed: str = "daily", end_day: _dt.date = validation.READINGS_END_DAY) -> None:
     """Keep per-day totals of one feed's current valid readings as readings stream in.
 
     Each micro-batch upserts its readings by id (newest version wins), then
-    recomputes the totals of exactly the days whose readings changed.
+    recomputes the totals of exactly the days whose readings changed.  Readings
+    of ``end_day`` and later are stored, not counted.
     """
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.select("reading_id", "category", "event_time", "amount", "feed", "source",
@@ -127,7 +130,7 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
         if not windows:
             return
         latest = store.read(LATEST, LATEST_SCHEMA).where(F.col(WINDOW).isin(windows))
-        tagged = validation.validate_readings(latest, categories).where(
+        tagged = validation.validate_readings(latest, categories, end_day=end_day).where(
             (F.col("status") == "ok") & (F.col("feed") == feed))
         totals = tagged.groupBy(F.col("event_day").alias(WINDOW), F.col("category_clean").alias("static_partition")) \
             .agg(F.sum("amount").cast("long").alias("value"), F.count_distinct("reading_id").alias("n_readings"))
@@ -182,13 +185,13 @@ LATE_SCHEMA = T.StructType([
 
 
 def late_detector_stream(stream: DataFrame, store: TableStore, categories: DataFrame, checkpoint: str,
-                         slack_minutes: int = 60) -> None:
+                         slack_minutes: int = 60, end_day: _dt.date = validation.READINGS_END_DAY) -> None:
     """Record daily partitions receiving readings after their day ended plus ``slack_minutes``.
 
     A streaming aggregate keyed by (day, category) counts late rows and keeps
     the first late arrival; the result table lists the keys to restate.
     """
-    tagged = validation.validate_readings(stream, categories).where(
+    tagged = validation.validate_readings(stream, categories, end_day=end_day).where(
         (F.col("status") == "ok") & (F.col("feed") == "daily"))
     late = tagged.where(F.unix_micros("ingested_at") >
                         F.unix_date(F.date_add("event_day", 1)).cast("long") * F.lit(DAY_MICROS)
