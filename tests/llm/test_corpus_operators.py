@@ -125,6 +125,18 @@ def test_near_copy_classes_against_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+@pytest.mark.parametrize("small", [0, 100])
+def test_near_copies_among_pages_of_one_template(spark, monkeypatch, small):
+    monkeypatch.setattr(near_copies, "SMALL_BUCKET", small, raising=False)
+    # Two pages are 83 % alike, by their template only; the others lack a part of it, each another one.
+    template = words(182, 1, 5000).split()
+    cuts = [2 * i % 150 for i in range(80)]
+    rows = [(i, " ".join([*template[:c], words(50, 100 + i, 5000), *template[c + 32:]])) for i, c in enumerate(cuts)]
+    rows += [(i, " ".join([*template, words(18, 322 + i, 5000)])) for i in (80, 81)]
+    found = near_copies.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: min(i, 80) for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = " ".join(["r s t u v w"] * 20 + [words(60, 1)]), " ".join(["r s t u v w"] * 8 + [words(60, 1)])
     block = next(near_copies.blocks(pa.array([a, b])))

@@ -8,8 +8,10 @@ Jaccard similarity, the shared part of both bags.  Bands of registers bring
 similar texts together, and the exact overlap of the bags decides.
 
 Equal texts are one text here until the end, so large groups of copies cost
-nothing.  Within a band's bucket texts are compared with one of its members at
-a time, and only while they are not linked, never all with all.
+nothing.  Within a band's bucket texts are first compared with one of its members
+at a time, which settles large groups of near-copies.  What is still apart then
+is compared in full if the bucket is small.  Texts of large buckets are brought
+together by their rarest shingles: similar texts share one of the first few.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
 _REGISTERS = BANDS * BAND_ROWS
+# Buckets of up to this many texts are compared all with all.
+SMALL_BUCKET = 8
+# Shingles are counted by hash, in so many slots.
+_SLOTS = 1 << 20
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,6 +148,85 @@ def overlap(left: Column, right: Column) -> Column:
     return F.arrow_udf(_overlap, "double")(left, right)
 
 
+def _elements(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every shingle; the n-th one of a kind differs from the others in its hash."""
+    owner, gram, count = shingles(block)
+    item = np.repeat(np.arange(len(gram)), count)
+    turn = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    return owner[item], mix(gram[item] + turn.astype(np.uint64) * np.uint64(0x8EBC6AF09C88C6E3))
+
+
+def _slot(element: np.ndarray) -> np.ndarray:
+    return (element % np.uint64(_SLOTS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count = np.zeros(_SLOTS, np.int64)
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            np.add.at(count, _slot(_elements(block)[1]), 1)
+    some = np.flatnonzero(count)
+    yield pa.record_batch({"slot": pa.array(some), "n": pa.array(count[some])})
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """For each slot, the number of binary digits of its count of shingles: 1 if it has a single one."""
+    rows = (texts.select(corpus.whole_text(F.col("text"))).mapInArrow(_slot_counts, "slot long, n long")
+            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    digits = np.zeros(_SLOTS, np.uint8)
+    digits[rows.column("slot").to_numpy()] = np.frexp(rows.column("n").to_numpy().astype(float))[1]
+    return digits
+
+
+def rarest(text: Column, digits: np.ndarray, similarity: float) -> Column:
+    """The rarest shingles of a text: ``element``, ``place`` from 0 on, and ``size``, the number of all.
+
+    So many that texts as similar as asked share one of them.  Any order common to
+    all texts is right; that by ``digits`` keeps common shingles out.
+    """
+    kind = pa.struct([("element", pa.int64()), ("place", pa.int32()), ("size", pa.int32())])
+
+    def first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            counts, parts = [np.zeros(1, np.int64)], [(np.zeros(0, np.int64),) * 3]
+            for block in blocks(texts):
+                owner, element = _elements(block)
+                level = digits[_slot(element)]
+                order = np.lexsort((element, level, owner))
+                owner, element, level = owner[order], element[order], level[order]
+                size = block.per_text(owner)
+                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                size = size[owner]
+                # A shingle alone in its slot is in no other text.
+                wanted = (place <= size * (1 - similarity) + 1e-6) & (level > 1)
+                counts.append(block.per_text(owner[wanted]))
+                parts.append((element[wanted].view(np.int64), place[wanted], size[wanted]))
+            rows = [pa.array(np.concatenate(c)).cast(f.type) for c, f in zip(zip(*parts), kind)]
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
+                                           pa.StructArray.from_arrays(rows, fields=list(kind)))
+
+    return F.arrow_udf(first, "array<struct<element: long, place: int, size: int>>")(text)
+
+
+def _close_pairs(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of the texts ``digest`` with different ``root`` that can be so similar, and some others."""
+    nodes = nodes.toDF("wanted", "root")
+    texts = texts.join(checked_broadcast(nodes), F.col("digest") == F.col("wanted"))
+    first = rarest(corpus.whole_text(F.col("text")), _rarity(texts), similarity)
+    rows = corpus.kept(texts.select("digest", "root", first.alias("r")).groupBy("digest", "root")
+                       .agg(F.first("r").alias("r")).select("digest", "root", F.inline("r")))
+    # Of two texts the smaller one shares more of its own shingles, so fewer of its first ones are needed.
+    share = similarity / (1 + similarity)
+    less = rows.where(F.col("place") <= F.col("size") * (1 - 2 * share) + 1e-6)
+    less, more = less.alias("x"), rows.alias("y")
+    shared = (F.col("x.size") + F.col("y.size")) * share - 1e-6
+    return less.join(more, (F.col("x.element") == F.col("y.element")) & (F.col("x.root") != F.col("y.root"))
+                     & (F.struct("x.size", "x.digest") < F.struct("y.size", "y.digest"))
+                     & (F.col("x.size") - F.col("x.place") >= shared)
+                     & (F.col("y.size") - F.col("y.place") >= shared)).select(
+        F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of text digests whose bags overlap enough."""
     left, right = sketches.toDF("a", "left"), sketches.toDF("b", "right")
@@ -160,9 +245,10 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Each round takes one member of every bucket, its pivot, and compares it with
     the members that no link joins it to yet.  The pivot has then met the whole
-    bucket and leaves it.  Rounds go on while they find links.  So a large group of
-    copies is settled by its first pivot, buckets of up to three texts are always
-    compared in full, and a round's work grows with the number of texts.
+    bucket and leaves it.  So a large group of copies is settled by its first
+    pivots.  Once a round finds no link, all pairs still apart that share a bucket
+    are settled together: small buckets in full, the texts of others by their
+    rarest shingles.
     """
     texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
     marks = corpus.kept(texts.select("digest", signed(F.col("text")).alias("s")).groupBy("digest")
@@ -171,8 +257,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keyed = marks.select("digest", F.explode("keys").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
     members = corpus.kept(keyed.join(buckets, "bucket").select("bucket", "digest", F.col("digest").alias("root")))
-    links = groups = None
-    while True:
+    links, groups, more = None, None, True
+    while more:
         # The smallest digest: the buckets of a large group then share their pivots, and pairs repeat.
         pivots = members.groupBy("bucket").agg(F.min(F.struct("digest", "root")).alias("p"))
         pivots = pivots.select("bucket", F.col("p.digest").alias("pivot"), F.col("p.root").alias("pivot_root"))
@@ -181,9 +267,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct())
         found = _links(pairs, texts, sketches, similarity)
         links = found if links is None else links.union(found)
-        if groups is not None and found.isEmpty():
-            return groups
-        groups = corpus.kept(components(links))
+        more = not found.isEmpty()
+        if more or groups is None:
+            groups = corpus.kept(components(links))
         # Only buckets with texts that are still apart go on, without their pivots.
         members = (met.where("digest > pivot").select("bucket", "digest")
                    .join(groups, F.col("digest") == F.col("node"), "left")
@@ -192,6 +278,16 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
         if members.isEmpty():
             return groups
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    members = corpus.kept(members.join(sizes, "bucket"))
+    small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
+    x, y = small.alias("x"), small.alias("y")
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.digest") < F.col("y.digest"))
+                   & (F.col("x.root") != F.col("y.root"))).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
+    if not large.isEmpty():
+        pairs = pairs.union(_close_pairs(texts, corpus.kept(large.select("digest", "root").distinct()), similarity))
+    found = _links(corpus.kept(pairs.distinct()), texts, sketches, similarity)
+    return groups if found.isEmpty() else corpus.kept(components(links.union(found)))
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
