@@ -107,6 +107,34 @@ def test_repeated_passages_byte_by_byte(docs, texts):
     assert 7 not in stay and stay[6] == texts[6] and stay[0] is None
 
 
+def test_phrase_in_many_surroundings_is_sorted_in_bounded_shards(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_BYTES", 4000)
+    phrase, passage = words(20, 1, 10_000)[:90], words(40, 2, 10_000)[:130]
+    rows = [(i, f"{words(30, 100 + i, 10_000)}{phrase}{passage[:i % 2 * 130]}{words(30, 500 + i, 10_000)}é")
+            for i in range(120)]
+    sort, largest = passages._sort_shard, spark.sparkContext.accumulator(0)
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(len(p.as_py()) for b in batches for p in b.column("piece")) > 12_000:
+            largest.add(1)
+        return sort(iter(batches))
+
+    monkeypatch.setattr(passages, "_sort_shard", bounded)
+    got = {r.doc_id: r["__cut"].n_removed for r in passages.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen, want = set(), {}
+    for i, text in rows:
+        data = text.encode()
+        gone = bytearray(len(data))
+        for k in range(len(data) - 99):
+            if data[k:k + 100] in seen:
+                gone[k:k + 100] = b"\1" * 100
+            seen.add(data[k:k + 100])
+        want[i] = sum(gone)
+    assert got == want and want[3] >= 190 and largest.value == 0
+
+
 def test_near_copy_classes_against_all_pairs(docs, texts):
     def bag(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")

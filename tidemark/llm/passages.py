@@ -11,36 +11,37 @@ share a key but differ are sorted by suffix, shard by shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus, suffix_sort
 from tidemark.llm.text_blocks import Block, blocks, rolling
+from tidemark.operators.dims import checked_broadcast
 
 LENGTH = suffix_sort.DEPTH
-# Length of the short strings whose smallest hash is a segment's key.
-ANCHOR = 40
+# Lengths of the short strings whose smallest hash is a segment's key: the first one, and those for keys with too
+# many different segments.
+ANCHORS = (40, 70, LENGTH)
 # Bytes of text that one task sorts by suffix, about.
 SHARD_BYTES = 3 << 20
 _SEGMENT = pa.struct([("key", pa.int64()), ("content", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
 
 
-def segments(block: Block) -> tuple[np.ndarray, ...]:
+def segments(block: Block, short: int = ANCHORS[0]) -> tuple[np.ndarray, ...]:
     """Text number, start, end, key and content hash of the segments of each text, in order."""
     data, offsets = block.data, block.offsets
     n = len(data) - LENGTH + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     codes = data.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25) ^ np.uint64(0x5851F42D4C957F2D)
-    at = np.arange(len(data) - ANCHOR + 1)
-    anchor = rolling(codes, at, at + ANCHOR)
+    at = np.arange(len(data) - short + 1)
+    anchor = rolling(codes, at, at + short)
     # Smallest anchor of each 100-byte window, by windows of doubled width.
-    span, width, least = LENGTH - ANCHOR + 1, 1, anchor
+    span, width, least = LENGTH - short + 1, 1, anchor
     while width * 2 <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -65,19 +66,24 @@ def segments(block: Block) -> tuple[np.ndarray, ...]:
     return text, starts, stops, least[starts], rolling(codes, starts, stops)
 
 
-def _segment_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        counts, columns = [], []
-        for block in blocks(texts):
-            text, start, stop, key, content = segments(block)
-            counts.append(block.per_text(text))
-            columns.append((key.view(np.int64), content.view(np.int64), start - block.offsets[text], stop - start))
-        if not counts:
-            yield pa.array([], pa.list_(_SEGMENT))
-            continue
-        offsets = pa.array(np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32))
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], fields=list(_SEGMENT))
-        yield pa.ListArray.from_arrays(offsets, rows)
+def _segment_rows(anchor: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def rows_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            if pa.types.is_binary(texts.type):  # pieces may begin or end inside a character
+                texts = texts.view(pa.string())
+            counts, columns = [], []
+            for block in blocks(texts):
+                text, start, stop, key, content = segments(block, anchor)
+                counts.append(block.per_text(text))
+                columns.append((key.view(np.int64), content.view(np.int64), start - block.offsets[text], stop - start))
+            if not counts:
+                yield pa.array([], pa.list_(_SEGMENT))
+                continue
+            offsets = pa.array(np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32))
+            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], fields=list(_SEGMENT))
+            yield pa.ListArray.from_arrays(offsets, rows)
+
+    return rows_of
 
 
 def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -142,29 +148,64 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                      & (_version(F.col("text")) == F.col("__version")), "left")
 
 
+def _segments_of(texts: DataFrame, column: str, anchor: int) -> DataFrame:
+    """One row per segment of ``column``, whose bytes begin at ``begin`` in their document."""
+    rows = texts.select("doc_id", "version", "begin", F.explode(F.arrow_udf(
+        _segment_rows(anchor), "array<struct<key: long, content: long, start: long, length: long>>")(column)).alias("s"))
+    return rows.select("doc_id", "version", (F.col("begin") + F.col("s.start")).alias("start"), "s.length", "s.key",
+                       "s.content")
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """Segments that are a ``copy`` of an earlier one, and first ones whose key has different segments.
+
+    Both are found from one row per key or content, which is reduced before it is
+    shuffled; the joins back can split a key with very many segments.
+    """
+    keys = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
+                                    F.max("content").alias("high"))
+            .where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
+    shared = corpus.kept(rows.join(keys, "key"))
+    place = F.struct("doc_id", "version", "start")
+    first = shared.groupBy("key", "content").agg(F.min(place).alias("first"))
+    return corpus.kept(shared.join(first, ["key", "content"]).withColumn("copy", ~place.eqNullSafe(F.col("first")))
+                       .where("copy or mixed").select("doc_id", "version", "start", "length", "key", "copy"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans to remove, which may overlap: ``doc_id``, ``version``, ``start`` and ``length`` in bytes."""
-    rows = docs.select("doc_id", _version(F.col("text")).alias("version"), "text").select(
-        "doc_id", "version", F.explode(F.arrow_udf(
-            _segment_rows, "array<struct<key: long, content: long, start: long, length: long>>")("text")).alias("s"))
-    rows = rows.select("doc_id", "version", "s.*")
-    by_key = W.partitionBy("key")
-    place = W.partitionBy("key", "content").orderBy("doc_id", "version", "start")
-    rows = (rows.withColumn("turn", F.rank().over(place))
-            .withColumn("n", F.count(F.lit(1)).over(by_key))
-            .withColumn("mixed", F.min("content").over(by_key) != F.max("content").over(by_key)))
-    rows = corpus.kept(rows.where("n > 1 and (turn > 1 or mixed)")
-                       .select("doc_id", "version", "start", "length", "key", (F.col("turn") > 1).alias("copy")))
+    """Spans to remove, which may overlap: ``doc_id``, ``version``, ``start`` and ``length`` in bytes.
+
+    Different segments of one key are sorted together.  If they are too many for a
+    shard, they are cut again by longer short strings, which fewer of them share.
+    """
     sliced = F.arrow_udf(_slices, "array<struct<key: long, start: long, piece: binary>>")
-    open_ = _with_spans(docs.select("doc_id", "text"),
-                        rows.where("not copy").select("doc_id", "version", "start", "length", "key"))
-    pieces = open_.where(F.col("__spans").isNotNull()).select(
-        "doc_id", F.col("__version").alias("version"), F.explode(sliced("text", "__spans")).alias("p"))
-    size = rows.where("not copy").agg(F.sum("length")).first()[0] or 0
-    shards = (pieces.select("doc_id", "version", "p.*").repartition(size // SHARD_BYTES + 1, "key")
-              .sortWithinPartitions("doc_id", "version", "start"))
-    sorted_ = shards.mapInArrow(_sort_shard, "doc_id long, version long, start long, length long")
-    return rows.where("copy").select("doc_id", "version", "start", "length").union(sorted_)
+    rows = _segments_of(docs.select("doc_id", _version(F.col("text")).alias("version"), F.lit(0).alias("begin"), "text"),
+                        "text", ANCHORS[0])
+    spans = None
+    for longer in (*ANCHORS[1:], None):
+        rows = _settled(rows)
+        open_ = rows.where("not copy")
+        pieces = _with_spans(docs.select("doc_id", "text"), open_.select("doc_id", "version", "start", "length", "key"))
+        pieces = pieces.where(F.col("__spans").isNotNull()).select(
+            "doc_id", F.col("__version").alias("version"), F.explode(sliced("text", "__spans")).alias("p"))
+        pieces = pieces.select("doc_id", "version", "p.*")
+        sizes = open_.groupBy("key").agg(F.sum("length").alias("size"))
+        large = corpus.kept(sizes.where(F.col("size") > SHARD_BYTES).select("key"))
+        # Strings of full length have no different segments under one key.
+        again = longer is not None and not large.isEmpty()
+        if again:
+            large = checked_broadcast(large)
+            rest = corpus.kept(pieces.join(large, "key", "left_semi"))
+            pieces = pieces.join(large, "key", "left_anti")
+            sizes = sizes.where(F.col("size") <= SHARD_BYTES)
+        size = sizes.agg(F.sum("size")).first()[0] or 0
+        shards = (pieces.repartition(size // SHARD_BYTES + 1, "key").sortWithinPartitions("doc_id", "version", "start"))
+        found = rows.where("copy").select("doc_id", "version", "start", "length").union(
+            shards.mapInArrow(_sort_shard, "doc_id long, version long, start long, length long"))
+        spans = found if spans is None else spans.union(found)
+        if not again:
+            return spans
+        rows = _segments_of(rest.withColumnRenamed("start", "begin"), "piece", longer)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
