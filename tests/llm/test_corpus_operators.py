@@ -135,6 +135,14 @@ def test_phrase_in_many_surroundings_is_sorted_in_bounded_shards(spark, monkeypa
     assert got == want and want[3] >= 190 and largest.value == 0
 
 
+def test_rows_that_repeat_a_document_keep_its_first_passages(spark):
+    shared = words(40, 1, 10_000)
+    first, second = f"{words(30, 2, 10_000)} {shared} {words(30, 3, 10_000)}", f"{words(30, 4, 10_000)} {shared} end"
+    docs = spark.createDataFrame([(1, first), (1, first), (2, second), (2, second)], "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in passages.keep_first_passages(docs).orderBy("doc_id").collect()]
+    assert got[:2] == [(1, first)] * 2 and got[2] == got[3] and shared not in got[2][1]
+
+
 def test_near_copy_classes_against_all_pairs(docs, texts):
     def bag(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")

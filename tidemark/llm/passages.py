@@ -96,12 +96,20 @@ def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of a shard's pieces that also start earlier; pieces arrive in the order of the corpus."""
-    pieces, origin = [], []
+    """Strings of a shard's pieces that also start earlier; pieces arrive in the order of the corpus.
+
+    A piece that comes again, from a row that repeats a document, counts once.
+    """
+    pieces, origin, last = [], [], None
     for batch in batches:
-        origin.append(batch.select(["doc_id", "version", "start"]))
-        pieces.extend(np.append(np.frombuffer(p.as_py(), np.uint8) + np.uint8(1), np.uint8(0))
-                      for p in batch.column("piece"))
+        places = batch.select(["doc_id", "version", "start"])
+        new = []
+        for place, piece in zip(zip(*(c.to_pylist() for c in places.columns)), batch.column("piece")):
+            new.append(place != last)
+            if place != last:
+                pieces.append(np.append(np.frombuffer(piece.as_py(), np.uint8) + np.uint8(1), np.uint8(0)))
+            last = place
+        origin.append(places.filter(pa.array(new, pa.bool_())))
     if not pieces:
         return
     begins = np.append(0, np.cumsum([len(p) for p in pieces]))
@@ -140,10 +148,10 @@ def _version(text: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``__spans``, the list of a document's spans, NULL if it has none."""
+    """Add ``__spans``, the different spans of a document, NULL if it has none."""
     fields = [c for c in spans.columns if c not in ("doc_id", "version")]
     lists = corpus.kept(spans.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
-                        .agg(F.collect_list(F.struct(*fields)).alias("__spans")))
+                        .agg(F.collect_set(F.struct(*fields)).alias("__spans")))
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("__id"))
                      & (_version(F.col("text")) == F.col("__version")), "left")
 
