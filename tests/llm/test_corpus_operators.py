@@ -161,6 +161,13 @@ def test_near_copy_classes_against_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_one_row_stays_of_every_class_whatever_its_ids(spark):
+    a, b, c, d = (words(60, i, 5000) for i in range(4))
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, d), (None, d), (3, a), (3, a)]
+    kept = near_copies.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(a, 1), (b, 1), (c, 0), (d, 0)])
+
+
 @pytest.mark.parametrize("small", [0, 100])
 def test_near_copies_among_pages_of_one_template(spark, monkeypatch, small):
     monkeypatch.setattr(near_copies, "SMALL_BUCKET", small, raising=False)

@@ -291,10 +291,11 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The class of each document: ``doc_id``, ``digest`` of its text, and ``class_id``.
+    """The class of each document: ``doc_id``, ``digest`` of its text, ``class_id``, ``class_size`` and ``root``.
 
     Documents are in one class if their texts are equal or linked by texts that
-    are near-copies; its id is its smallest ``doc_id``.  NULL texts count as
+    are near-copies; its id is its smallest ``doc_id``.  Where ids repeat or are
+    NULL, only ``root``, a digest, tells classes apart.  NULL texts count as
     empty, and all empty texts are one class.
     """
     groups = similar_texts(docs, similarity)
@@ -304,22 +305,33 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = ids.groupBy(F.col("root").alias("class")).agg(F.min("least").alias("class_id"),
                                                           F.sum("copies").alias("class_size"))
     ids = corpus.kept(ids.join(roots, F.col("root") == F.col("class"))
-                      .select(F.col("digest").alias("text_digest"), "class_id", "class_size"))
+                      .select(F.col("digest").alias("text_digest"), "class_id", "class_size", "root"))
     return members.join(ids, F.col("digest") == F.col("text_digest")).select(
-        "doc_id", "digest", "class_id", "class_size")
+        "doc_id", "digest", "class_id", "class_size", "root")
 
 
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, that with the smallest id, with the columns of ``docs``.
+    """One row of each class, with the columns of ``docs``: that with the smallest id, NULL last.
 
     Of rows that repeat an id, that with the smallest text digest stays.
     """
-    first = (classes(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-             .groupBy("class_id").agg(F.min("digest").alias("first_digest")))
+    rows = classes(docs, similarity).groupBy("root", "doc_id", "digest").agg(F.count(F.lit(1)).alias("times"))
+    first = corpus.kept(rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "times"))
+                                                 .alias("f"))
+                        .select(F.col("f.doc_id").alias("first_id"), F.col("f.digest").alias("first_digest"), "f.times"))
     digest = F.md5(corpus.whole_text(F.col("text")))
-    stay = docs.join(checked_broadcast(corpus.kept(first)),
-                     F.col("doc_id").eqNullSafe(F.col("class_id")) & (digest == F.col("first_digest")), "left_semi")
-    return stay.select(*docs.columns)
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(checked_broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("first_id"))
+                         & (digest == F.col("first_digest")), "left_semi").select(*docs.columns)
+
+    stay, twice = rows_of(first.where("times = 1")), first.where("times > 1")
+    if twice.isEmpty():
+        return stay
+    # Only rows equal in id and text are shuffled to choose one.
+    again = rows_of(twice).groupBy(digest.alias("__digest")).agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("__row"))
+    return stay.union(again.select("__row.*"))
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
