@@ -54,13 +54,6 @@ def weekday_number(code: Column) -> Column:
     return expr
 
 
-def first_on_or_after(day: Column | str, anchor: str | Column) -> Column:
-    """The earliest ``anchor`` weekday on or after ``day``."""
-    d = _col(day)
-    number = F.lit(WEEKDAY_NUMBER[anchor.upper()]) if isinstance(anchor, str) else weekday_number(anchor)
-    return F.date_add(d, F.pmod(number - F.dayofweek(d), F.lit(7)))
-
-
 def key_text(day: Column | str) -> Column:
     """Partition key text ``YYYY-MM-DD 00:00:00`` of a window starting at ``day``."""
     return F.concat(_col(day).cast("string"), F.lit(KEY_SUFFIX))
@@ -113,12 +106,3 @@ def instant_micros(value: _dt.datetime | _dt.date | str) -> int:
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
     return int((value - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) / _dt.timedelta(microseconds=1))
-
-
-def as_date(value: _dt.date | str) -> _dt.date:
-    """Coerce an ISO date text or ``date`` to ``datetime.date``."""
-    if isinstance(value, _dt.datetime):
-        return value.date()
-    if isinstance(value, _dt.date):
-        return value
-    return _dt.date.fromisoformat(value)

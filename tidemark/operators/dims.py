@@ -25,16 +25,3 @@ def category_codes(categories: DataFrame) -> DataFrame:
     # Codes are unique in the declared list, so no de-duplication shuffle is needed.
     codes = categories.select("category").where(F.col("category").isNotNull())
     return checked_broadcast(codes)
-
-
-def category_array(categories: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
-    """All declared codes as an array literal column, after checking the list's size.
-
-    Used where a NULL list means "every category": each request row expands
-    into its categories with a generator instead of a cross join.
-    """
-    codes = [r[0] for r in categories.select("category").where(F.col("category").isNotNull())
-             .limit(limit + 1).collect()]
-    if len(codes) > limit:
-        raise ValueError(f"more than {limit} declared categories")
-    return F.array(*[F.lit(c) for c in sorted(codes)]).cast("array<string>")

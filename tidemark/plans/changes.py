@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import bound_text, instant, key_text, week_start
 from tidemark.functions.text import clean_code
 from tidemark.operators import grids, validation
-from tidemark.operators.dims import category_array
 from tidemark.plans import layers
 from tidemark.plans.layers import DAILY, WEEKLY
 from tidemark.plans.weekly import run_full_chain
@@ -26,6 +25,8 @@ from tidemark.sources.readers import Inputs
 from tidemark.sources.store import TableStore, run_store
 
 UTC = _dt.timezone.utc
+# Requests for every category are joined with the categories in so many groups.
+CATEGORY_GROUPS = 32
 
 
 def _grain(asset: Column) -> Column:
@@ -41,11 +42,9 @@ def expand_requests(requests: DataFrame, categories: DataFrame,
     Tuesday week of the weekly calendar that overlaps the range.  A NULL category list means all
     categories; listed codes are cleaned and unknown ones dropped.
     """
-    every = category_array(categories)
-    listed = F.transform(F.col("categories"), lambda c: clean_code(c))
-    cats = F.when(F.col("categories").isNull(), every).otherwise(F.array_intersect(listed, every))
-    reqs = requests.where(F.col("range_end") >= F.col("range_start")).select(
-        "request_id", "asset", _grain(F.col("asset")).alias("grain"), "range_start", "range_end", cats.alias("cats"))
+    listed = F.array_distinct(F.transform(F.col("categories"), lambda c: clean_code(c)))
+    reqs = requests.where(F.col("range_end") > F.col("range_start")).select(
+        "request_id", "asset", _grain(F.col("asset")).alias("grain"), "range_start", "range_end", listed.alias("listed"))
     # Before the first window is due, the last one lies before the first, and nothing is covered.
     (first_day, last_day), (first_week, last_week) = (
         (c.first_window(), c.last_window(as_of)) for c in (grids.DAILY, grids.WEEKLY))
@@ -56,11 +55,17 @@ def expand_requests(requests: DataFrame, categories: DataFrame,
     lo = F.when(F.col("grain") == "day", day_lo).otherwise(week_lo)
     hi = F.when(F.col("grain") == "day", day_hi).otherwise(week_hi)
     step = F.when(F.col("grain") == "day", F.expr("INTERVAL 1 DAYS")).otherwise(F.expr("INTERVAL 7 DAYS"))
-    spans = reqs.withColumn("lo", lo).withColumn("hi", hi).where(
-        (F.col("lo") <= F.col("hi")) & (F.col("range_start") < F.col("range_end")))
-    days = spans.select("request_id", "asset", "grain", "cats",
+    spans = reqs.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
+    days = spans.select("request_id", "asset", "grain", "listed",
                         F.explode(F.sequence("lo", "hi", step)).alias("window_date"))
-    return days.select("request_id", "asset", "grain", "window_date", F.explode("cats").alias("category"))
+    out = ["request_id", "asset", "grain", "window_date", "category"]
+    codes = categories.select("category").where(F.col("category").isNotNull())
+    named = days.select("*", F.explode("listed").alias("category")).join(codes, "category", "left_semi").select(*out)
+    # A window meets each group of categories once, so the work is spread over all groups.
+    group = F.pmod(F.xxhash64("category"), F.lit(CATEGORY_GROUPS)).alias("group")
+    every = days.where(F.col("listed").isNull()).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CATEGORY_GROUPS - 1).cast("long"))).alias("group"))
+    return named.unionByName(every.join(codes.select("category", group), "group").select(*out))
 
 
 def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tidemark.plans.sql_common import (
     CURRENT_DAILY, DAILY_GRID, bound_text_sql, current_raw_sql, instant_sql, key_text_sql, valid_raw_sql,
 )
 from tidemark.sources.readers import Inputs
-from tidemark.sources.store import TableStore, run_store
+from tidemark.sources.store import TableStore, in_windows, run_store
 
 UTC = _dt.timezone.utc
 STATE_SCHEMA = layers.LAYER_SCHEMA
@@ -102,8 +102,8 @@ def daily_models_refresh(spark: SparkSession, folder: str,
                          loaded_after: _dt.datetime = _dt.datetime(2025, 8, 20, tzinfo=UTC)) -> DataFrame:
     """Refresh daily staging then the daily mart for every window with deliveries after ``loaded_after``.
 
-    Each such window is rebuilt for all categories from the current rows of
-    that day; other windows are not rewritten.
+    The current rows of such windows, of all categories, are upserted by key.
+    Stored rows whose key has no current row stay, and other windows are not rewritten.
     """
     inputs = Inputs(spark, folder)
     store = run_store(spark, "daily_models_refresh")
@@ -113,8 +113,9 @@ def daily_models_refresh(spark: SparkSession, folder: str,
     late = validation.valid_raw(inputs.daily_raw, inputs.categories, validation.DAILY_DAYS).where(
         F.col("loaded_at") > instant(loaded_after))
     windows = TableStore.windows_of(late)
-    layers.refresh_windows(store, layers.read_raw(store, DAILY), layers.STAGING[DAILY], windows)
-    layers.refresh_windows(store, store.read(layers.STAGING[DAILY], STATE_SCHEMA), layers.MART[DAILY], windows)
+    for source, target in ((layers.RAW[DAILY], layers.STAGING[DAILY]), (layers.STAGING[DAILY], layers.MART[DAILY])):
+        rows = store.read(source, STATE_SCHEMA).where(in_windows(windows))
+        store.upsert(target, layers.stored_columns(rows), STATE_SCHEMA)
     return layers.layer_columns(store.read(layers.MART[DAILY], STATE_SCHEMA))
 
 
@@ -236,10 +237,11 @@ GROUP BY ALL
 
 DAILY_MODELS_REFRESH_SQL = f"""
 WITH days AS (SELECT DISTINCT d FROM ({valid_raw_sql('daily_raw', 1)})
-              WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00')
-SELECT partition_date, static_partition, start_time, end_time, value FROM daily_mart_state
-WHERE window_date NOT IN (SELECT d FROM days)
-UNION ALL SELECT {_raw_out('cur')} FROM ({CURRENT_DAILY}) cur WHERE cur.d IN (SELECT d FROM days)
+              WHERE loaded_at > TIMESTAMPTZ '2025-08-20 00:00:00+00'),
+batch AS (SELECT * FROM ({CURRENT_DAILY}) WHERE d IN (SELECT d FROM days))
+SELECT partition_date, static_partition, start_time, end_time, value FROM daily_mart_state s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE {key_text_sql('b.d')} = s.partition_date AND b.c = s.static_partition)
+UNION ALL SELECT {_raw_out('batch')} FROM batch
 """
 
 DAILY_END_TO_END_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import bound_text, instant, instant_micros, key_text, week_start
 from tidemark.functions.text import clean_code
-from tidemark.operators import status, validation
+from tidemark.operators import grids, spans, status, validation
 from tidemark.operators.dims import category_codes
 from tidemark.plans import layers
 from tidemark.plans.sql_common import (
@@ -118,6 +118,16 @@ def missing_partitions(spark: SparkSession, folder: str) -> DataFrame:
         weekly.select(F.lit("week").alias("grain"), *status.KEY))
 
 
+def outage_spans(spark: SparkSession, folder: str, as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
+    """Feed outages per category: unbroken runs of due windows without a delivery, at both grains."""
+    inputs = Inputs(spark, folder)
+    day, week = (spans.missing_spans(_valid(inputs, grain), inputs.categories, layers.CALENDAR[grain], as_of).select(
+        F.lit(name).alias("grain"), F.col("category").alias("static_partition"),
+        key_text("first_day").alias("first_missing"), key_text("last_day").alias("last_missing"), "n_windows", "is_open")
+        for grain, name in (("daily", "day"), ("weekly", "week")))
+    return day.unionByName(week)
+
+
 def week_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Per weekly grid key: days present, whether the weekly delivery exists, and readiness."""
     inputs = Inputs(spark, folder)
@@ -135,6 +145,8 @@ def gate_feed(store: TableStore, inputs: Inputs, grain: str) -> DataFrame:
     raw = inputs.daily_raw if grain == "daily" else inputs.weekly_raw
     days = D if grain == "daily" else W
     tagged = validation.validate_raw(raw, inputs.categories, days).where(F.col("reason").isNull())
+    if grain == "weekly":
+        tagged = tagged.where(week_start("window_date", "TUE") == F.col("window_date"))
     report = status.quality_report(tagged)
     store.build(f"{grain}_quality_report", report)
     report = store.read(f"{grain}_quality_report", report.schema)
@@ -347,7 +359,8 @@ FROM r GROUP BY d, c
 
 QUALITY_GATE_SQL = _QUALITY_GATE.format(valid=_VALID_DAILY, key=key_text_sql('d'))
 
-WEEKLY_QUALITY_GATE_SQL = _QUALITY_GATE.format(valid=valid_raw_sql("weekly_raw", 7), key=key_text_sql('d'))
+WEEKLY_QUALITY_GATE_SQL = _QUALITY_GATE.format(
+    valid=f"SELECT * FROM ({valid_raw_sql('weekly_raw', 7)}) WHERE d = {tuesday_sql('d')}", key=key_text_sql('d'))
 
 SOURCE_FRESHNESS_SQL = f"""
 WITH l AS (SELECT c, max(d) + 1 AS e FROM ({_VALID_DAILY}) GROUP BY c)
@@ -408,3 +421,15 @@ CATEGORY_LIFECYCLE_VIOLATIONS_SQL = " UNION ALL ".join([
     _LIFE.format(src="weekly_raw", rows=f"SELECT d, c FROM ({CURRENT_WEEKLY})"),
     _LIFE.format(src="readings", rows=f"SELECT day AS d, cc AS c FROM ({CURRENT_READINGS})"),
 ])
+
+OUTAGE_SPANS_SQL = f"""
+WITH due AS (SELECT 'day' AS grain, d, c, datediff('day', DATE '2025-05-01', d) AS i FROM ({DAILY_GRID})
+             UNION ALL SELECT 'week', d, c, datediff('day', DATE '2025-05-06', d) // 7 FROM ({WEEKLY_GRID})),
+here AS (SELECT 'day' AS grain, d, c FROM ({valid_raw_sql('daily_raw', 1)})
+         UNION SELECT 'week', d, c FROM ({valid_raw_sql('weekly_raw', 7)})),
+miss AS (SELECT *, i - row_number() OVER (PARTITION BY grain, c ORDER BY i) AS island FROM due
+         WHERE NOT EXISTS (SELECT 1 FROM here WHERE here.grain = due.grain AND here.d = due.d AND here.c = due.c))
+SELECT grain, c AS static_partition, {key_text_sql('min(d)')} AS first_missing, {key_text_sql('max(d)')} AS last_missing,
+       count(*) AS n_windows, max(d) = CASE grain WHEN 'day' THEN DATE '2025-08-31' ELSE DATE '2025-08-19' END AS is_open
+FROM miss GROUP BY grain, c, island
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import DAY_MICROS, key_text
+from tidemark.functions.periods import DAY_MICROS, day_micros, key_text
 from tidemark.operators import forecast, status, validation
 from tidemark.plans import layers
 from tidemark.sources.readers import Inputs
@@ -40,3 +42,24 @@ def partition_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select(
         key_text("window_date").alias("partition_date"), F.col("category").alias("static_partition"), "reason",
         "predicted_value", "weekday_weight", "n_history", "actual_value")
+
+
+def partition_value_forecast_accuracy(spark: SparkSession, folder: str, held_out: tuple[_dt.date, _dt.date] = (
+        _dt.date(2025, 8, 18), _dt.date(2025, 8, 31))) -> DataFrame:
+    """The forecast of the days ``held_out`` (first and last) from earlier days only, beside what was delivered.
+
+    One row per held-out key with a value whose category has earlier values.
+    ``is_late`` marks keys first delivered more than a day after their day ended.
+    """
+    inputs = Inputs(spark, folder)
+    valid = validation.valid_raw(inputs.daily_raw, inputs.categories, validation.DAILY_DAYS)
+    current = valid.groupBy("window_date", "category").agg(
+        F.max(F.struct("loaded_at", "load_id", "value")).alias("c"), F.min("loaded_at").alias("first_at")).select(
+        "window_date", "category", "c.value", "first_at").where(F.col("value").isNotNull())
+    profile = forecast.fit_profile(current.where(F.col("window_date") < F.lit(held_out[0])))
+    targets = current.where(F.col("window_date").between(*map(F.lit, held_out)))
+    late = F.unix_micros("first_at") > day_micros(F.date_add("window_date", 1)) + LATE_SLACK_MICROS
+    return forecast.predict(targets, profile).where(F.col("predicted_value").isNotNull()).select(
+        key_text("window_date").alias("partition_date"), F.col("category").alias("static_partition"),
+        F.col("predicted_value").alias("expected_value"), F.col("value").alias("actual_value"),
+        F.abs(F.col("predicted_value") - F.col("value")).alias("abs_error"), late.alias("is_late"))

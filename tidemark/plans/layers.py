@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import utc_day, week_start
 from tidemark.operators import grids, marts, validation
 from tidemark.sources import schemas
-from tidemark.sources.store import TableStore
+from tidemark.sources.store import TableStore, in_windows
 
 DAILY, WEEKLY = "daily", "weekly"
 CALENDAR = {DAILY: grids.DAILY, WEEKLY: grids.WEEKLY}
@@ -132,7 +132,7 @@ def refresh_windows(store: TableStore, source: DataFrame, target: str, windows:
     if not store.exists(target, LAYER_SCHEMA):
         store.build(target, stored_columns(source))
         return
-    rows = stored_columns(source.where(F.col("window_date").isin(windows)))
+    rows = stored_columns(source.where(in_windows(windows)))
     store.replace_windows(target, rows, LAYER_SCHEMA, windows=windows)
 
 
@@ -152,8 +152,8 @@ def refresh_weekly_mart(store: TableStore, lo: _dt.date | None = None, hi: _dt.d
         return
     if weeks is not None:
         days = sorted({week + _dt.timedelta(days=i) for week in weeks for i in range(7)})
-        rows = marts.weekly_mart(weekly.where(F.col("window_date").isin(weeks)),
-                                 daily.where(F.col("window_date").isin(days)), anchor)
+        rows = marts.weekly_mart(weekly.where(in_windows(weeks)),
+                                 daily.where(in_windows(days)), anchor)
         store.replace_windows(MART[WEEKLY], rows, WEEKLY_MART_SCHEMA, windows=weeks)
         return
     weekly = start_in(weekly, lo, hi)
@@ -197,5 +197,5 @@ def export_due(store: TableStore, categories: DataFrame, grain: str, changed: li
     if store.exists(EXPORT[grain], EXPORT_SCHEMA):
         key = ["window_date", "static_partition"]
         done = store.read(EXPORT[grain], EXPORT_SCHEMA).select(*key)
-        due = due.where(F.col("window_date").isin(changed)).unionByName(due.join(done, key, "left_anti")).distinct()
+        due = due.where(in_windows(changed)).unionByName(due.join(done, key, "left_anti")).distinct()
     export(store, due, grain)

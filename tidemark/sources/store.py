@@ -13,6 +13,7 @@ Sinks
 ``replace_keys``   partition replace: clear the requested keys, insert their rows.
 ``delete_keys``    remove all rows of the given keys.
 ``replace_windows`` write the complete new content of some windows.
+``replace_changed`` the same, but leave windows whose content is stored already.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -74,6 +75,26 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, same, how)
 
 
+def in_windows(windows: Iterable[_dt.date]) -> Column:
+    """Whether ``window_date`` is one of ``windows``; prunes directories at the scan.
+
+    Written as one expression, since a literal for each date is slow to plan.
+    """
+    dates = ", ".join(f"DATE'{day.isoformat()}'" for day in windows)
+    return F.expr(f"{WINDOW} IN ({dates})") if dates else F.lit(False)
+
+
+def window_digests(rows: DataFrame, *within: str) -> DataFrame:
+    """A ``digest`` of the rows of each window, or of finer groups: equal for equal rows in any order."""
+    group = [WINDOW, *within]
+    columns = [c for c in rows.columns if c not in group]
+    # NULLs leave a hash as it is, so where they stand is hashed too.
+    row = F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
+    return rows.select(*group, row.alias("_h")).groupBy(*group).agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("_h").alias("x"), F.sum(F.pmod("_h", F.lit(1 << 31))).alias("s"))
+        .alias("digest"))
+
+
 class TableStore:
     """Tables under one root folder, each a Parquet directory partitioned by ``window_date``."""
 
@@ -125,20 +146,52 @@ class TableStore:
         ``windows`` lists windows that must be emptied when ``rows`` holds none of
         their rows; without it a window missing from ``rows`` is left unchanged.
         """
-        emptied: list[_dt.date] = []
-        if windows is not None:
-            wanted = set(windows)
-            if wanted:
-                present = {r[0] for r in rows.select(WINDOW).distinct().collect()}
-                emptied = sorted(wanted - present)
         if not self.exists(name, schema):
             self.build(name, rows)
             return
-        (self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(self.path(name)))
+        if not windows:
+            self._overwrite(name, rows)
+            return
+        # Used twice: to find the windows that hold rows, and to write them.
+        rows = rows.persist()
+        try:
+            emptied = sorted(set(windows) - set(self.windows_of(rows)))
+            self._overwrite(name, rows)
+        finally:
+            rows.unpersist()
         if emptied:
             self._empty_windows(name, schema, emptied)
 
+    def _overwrite(self, name: str, rows: DataFrame) -> None:
+        """Replace exactly the window directories that ``rows`` has rows for."""
+        (self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.path(name)))
+
+    def replace_changed(self, name: str, rows: DataFrame, schema: T.StructType,
+                        windows: Iterable[_dt.date]) -> list[_dt.date]:
+        """Make ``rows`` the content of ``windows``, writing only those that differ; returns these.
+
+        Stored and new content are compared by a digest of each window that does
+        not depend on the order of rows.  ``rows`` has no row of another window.
+        """
+        rows, windows = rows.select(*schema.fieldNames()), list(windows)
+        if not self.exists(name, schema):
+            self.build(name, rows)
+            return self.windows_of(self.read(name, schema))
+        if not windows:
+            return []
+        rows = rows.persist()
+        try:
+            stored = window_digests(self.read(name, schema).where(in_windows(windows)))
+            new = window_digests(rows)
+            changed = sorted(r[0] for r in new.withColumnRenamed("digest", "new").join(stored, WINDOW, "full")
+                             .where(~F.col("new").eqNullSafe(F.col("digest"))).select(WINDOW).collect())
+            if changed:
+                self.replace_windows(name, rows.where(in_windows(changed)), schema, windows=changed)
+        finally:
+            rows.unpersist()
+        return changed
+
     def _empty_windows(self, name: str, schema: T.StructType, windows: list[_dt.date]) -> None:
         """Clear whole window directories through a static partition overwrite with no rows."""
         table = f"tidemark_{uuid.uuid4().hex[:12]}"
@@ -180,7 +233,7 @@ class TableStore:
         windows = self.windows_of(batch)
         if not windows:
             return
-        old = self.read(name, schema).where(F.col(WINDOW).isin(windows))
+        old = self.read(name, schema).where(in_windows(windows))
         batch_keys = batch.select(WINDOW, *key).distinct()
         kept = _matching(old, batch_keys, "left_anti")
         if prefer:
@@ -208,7 +261,7 @@ class TableStore:
         windows = sorted(set(self.windows_of(keys)) | set(self.windows_of(rows)))
         if not windows:
             return
-        old = self.read(name, schema).where(F.col(WINDOW).isin(windows))
+        old = self.read(name, schema).where(in_windows(windows))
         kept = _matching(old, keys, "left_anti")
         self.replace_windows(name, kept.unionByName(rows), schema, windows=windows)
 

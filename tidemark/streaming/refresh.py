@@ -14,7 +14,7 @@ from tidemark.functions.periods import DAY_MICROS, key_text, utc_day
 from tidemark.operators import grids, validation
 from tidemark.operators.validation import READING_PAYLOAD
 from tidemark.plans import changes, layers
-from tidemark.sources.store import WINDOW, TableStore
+from tidemark.sources.store import WINDOW, TableStore, in_windows
 from tidemark.streaming.sources import run_until_caught_up
 
 LATEST = "readings_latest"
@@ -99,7 +99,7 @@ def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list:
     ids = rows.select("reading_id")
     previous = stored.select("reading_id", WINDOW).join(ids, "reading_id", "left_semi")
     windows = _touched(store, epoch, TableStore.windows_of(rows) + TableStore.windows_of(previous))
-    old = stored.where(F.col(WINDOW).isin(windows))
+    old = stored.where(in_windows(windows))
     kept = old.join(ids, "reading_id", "left_anti")
     contenders = old.join(ids, "reading_id", "left_semi").unionByName(rows)
     best = F.max(F.struct("ingested_at", "amount", *READING_PAYLOAD)).alias("_b")
@@ -129,7 +129,7 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
             batch.unpersist()
         if not windows:
             return
-        latest = store.read(LATEST, LATEST_SCHEMA).where(F.col(WINDOW).isin(windows))
+        latest = store.read(LATEST, LATEST_SCHEMA).where(in_windows(windows))
         tagged = validation.validate_readings(latest, categories, end_day=end_day).where(
             (F.col("status") == "ok") & (F.col("feed") == feed))
         totals = tagged.groupBy(F.col("event_day").alias(WINDOW), F.col("category_clean").alias("static_partition")) \
