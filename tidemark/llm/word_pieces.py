@@ -1,7 +1,7 @@
 """BPE with word ends: each distinct word is encoded once, in a table of words.
 
-Texts are lower-cased and split into words, and the corpus's words counted.  The
-words are encoded as table rows; documents then look up the ids of their words by
+Texts are split into words, and the corpus's words counted.  The words are
+lower-cased and encoded as table rows; documents then look up the ids of their words by
 position.  The table that travels to the tasks holds the most frequent words, up
 to a fixed number, which are nearly all words of a text.  The others are too many
 to travel and too rare to gain from it: each Arrow batch encodes its own, once.
@@ -37,11 +37,12 @@ _SLICE = 1 << 20
 
 # Unicode white space, which Java's \s is not.
 _WHITE = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# The vocabulary's split pattern, with its white space spelled out.
-SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_WHITE}\p{{L}}\p{{N}}]+"
+# The vocabulary's split pattern for texts in any case, with its white space spelled out.
+SPLIT = (r"\p{L}++|\p{N}|'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])"
+         rf"|[^{_WHITE}\p{{L}}\p{{N}}]++")
 _PYTHON_SPLIT = regex.compile(regex.sub(r"\\x\{(\w+)\}", lambda m: rf"\u{m[1]:0>4}", SPLIT))
-# Characters that stay as they are when a text is composed (NFC), whatever is next to them.
-_COMPOSED = r"\x{0}-\x{2FF}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20A0}-\x{20BF}"
+# Characters that stay as they are when a text is composed (NFC), whatever is next to them, and one when lower-cased.
+_COMPOSED = r"\x{0}-\x{12F}\x{131}-\x{2FF}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20A0}-\x{20BF}"
 
 
 class Pieces:
@@ -75,10 +76,10 @@ class Pieces:
         return [other.get(b, chr(b)) for b in range(256)]
 
     def encode(self, word: str) -> list[int]:
-        """Ids of one word: the merge of lowest rank is applied, the leftmost first, while there is one."""
-        if word.upper() == word and word.lower() in self.special:
-            return [self.special[word.lower()]]
-        parts: list[str | None] = [self.letters[b] for b in word.encode()]
+        """Ids of one word in lower case: the merge of lowest rank is applied, the leftmost first, while there is one."""
+        if word in self.special:
+            return [self.special[word]]
+        parts: list[str | None] = [self.letters[b] for b in word.lower().encode()]
         parts[-1] += WORD_END
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue = [(rank, i, i + 1, pair) for i, pair in enumerate(zip(parts, parts[1:]))
@@ -99,7 +100,7 @@ class Pieces:
 
 
 def _split(special: list[str]) -> Column:
-    """Splits texts in Python; a special token becomes a word in upper case, which no other word is in."""
+    """Splits texts in Python; a special token is one word."""
     token = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
 
     def words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -112,7 +113,7 @@ def _split(special: list[str]) -> Column:
                 found = []
                 for part in token.split(text):
                     if part in special:
-                        found.append(part.upper())
+                        found.append(part)
                     else:
                         # Capital sigma becomes the same letter everywhere in a word.
                         part = unicodedata.normalize("NFC", part).replace("\u03A3", "\u03C3").lower()
@@ -124,15 +125,17 @@ def _split(special: list[str]) -> Column:
 
 
 def words_of(text: Column, pieces: Pieces) -> Column:
-    """The words of a text in order: lower case, white space dropped; none for NULL.
+    """The words of a text in order, in any case, white space dropped; none for NULL.
 
     Texts with special tokens, or with characters that may have to be composed, are
     split in Python, all others by Spark.
     """
     text = corpus.whole_text(text)
-    special = "|".join(regex.escape(t) for t in pieces.special)
-    apart = F.when(text.rlike(f"[^{_COMPOSED}]|{special}"), text)
-    return F.coalesce(_split(list(pieces.special))(apart), F.regexp_extract_all(F.lower(text), F.lit(SPLIT), F.lit(0)))
+    plain = text.rlike(rf"\A[{_COMPOSED}]*+\z")
+    for token in pieces.special:
+        plain &= ~text.contains(token)
+    return F.coalesce(_split(list(pieces.special))(F.when(~plain, text)),
+                      F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)))
 
 
 def _encoded(shared) -> Column:
@@ -149,7 +152,12 @@ def word_table(words: DataFrame, shared, rows: int = TABLE_WORDS) -> DataFrame:
     ``words`` has an array column ``words``.  Words are taken by count, in steps of
     a twelfth of an octave, as long as all of a step find room.
     """
-    counts = corpus.kept(words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(batch.column(0).flatten())
+            yield pa.record_batch({"word": found.field(0), "n": found.field(1)})
+
+    counts = corpus.kept(words.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                          .where(F.octet_length("word") <= TABLE_WORD_BYTES)
                          .withColumn("step", F.floor(F.log2("n") * 12).cast("int")))
     steps = sorted(counts.groupBy("step").count().collect(), reverse=True)
