@@ -148,11 +148,14 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
             .withColumn("__at", F.explode(F.when(F.col("__end").isNull(), F.array(F.struct(
                 F.col("__range").alias("range"), F.lit(False).alias("end")))).otherwise(F.array(
                     F.struct(F.col("__range").alias("range"), F.lit(False).alias("end")),
-                    F.struct(F.col("__end").alias("range"), F.lit(True).alias("end")))))))
-    order = W.partitionBy("__at.range").orderBy("__at.end", "doc_id", "__version")
+                    F.struct(F.col("__end").alias("range"), F.lit(True).alias("end"))))))
+            # Plain columns, so that one shuffle serves all the values below.
+            .withColumn("__at_range", F.col("__at.range")).withColumn("__at_end", F.col("__at.end")).drop("__at"))
+    order = W.partitionBy("__at_range").orderBy("__at_end", "doc_id", "__version")
     for c in columns:
         rows = rows.withColumn(f"next_{c}", F.lead(c).over(order))
-    return rows.where(~F.col("__at.end")).drop("__range", "__version", "__end", "__id", "__id_version", "__at")
+    return rows.where(~F.col("__at_end")).drop("__range", "__version", "__end", "__id", "__id_version", "__at_range",
+                                               "__at_end")
 
 
 def match_prints(spark: SparkSession, folder: str) -> DataFrame:
