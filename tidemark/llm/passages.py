@@ -142,9 +142,13 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def _version(text: Column) -> Column:
-    """Tells apart texts that share a ``doc_id``."""
-    return F.xxhash64(corpus.whole_text(text))
+def _versioned(docs: DataFrame) -> DataFrame:
+    """Add ``__own``, which tells apart texts that share a ``doc_id``.
+
+    It is 0 throughout where no id repeats, since it goes with every segment.
+    """
+    again = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return docs.withColumn("__own", F.xxhash64(corpus.whole_text(F.col("text"))) if again else F.lit(0).cast("long"))
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     lists = corpus.kept(spans.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
                         .agg(F.collect_set(F.struct(*fields)).alias("__spans")))
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("__id"))
-                     & (_version(F.col("text")) == F.col("__version")), "left")
+                     & (F.col("__own") == F.col("__version")), "left")
 
 
 def _segments_of(texts: DataFrame, column: str, anchor: int) -> DataFrame:
@@ -183,17 +187,19 @@ def _settled(rows: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans to remove, which may overlap: ``doc_id``, ``version``, ``start`` and ``length`` in bytes.
 
+    ``docs`` comes from ``_versioned``.
+
     Different segments of one key are sorted together.  If they are too many for a
     shard, they are cut again by longer short strings, which fewer of them share.
     """
     sliced = F.arrow_udf(_slices, "array<struct<key: long, start: long, piece: binary>>")
-    rows = _segments_of(docs.select("doc_id", _version(F.col("text")).alias("version"), F.lit(0).alias("begin"), "text"),
+    rows = _segments_of(docs.select("doc_id", F.col("__own").alias("version"), F.lit(0).alias("begin"), "text"),
                         "text", ANCHORS[0])
     spans = None
     for longer in (*ANCHORS[1:], None):
         rows = _settled(rows)
         open_ = rows.where("not copy")
-        pieces = _with_spans(docs.select("doc_id", "text"), open_.select("doc_id", "version", "start", "length", "key"))
+        pieces = _with_spans(docs.select("doc_id", "text", "__own"), open_.select("doc_id", "version", "start", "length", "key"))
         pieces = pieces.where(F.col("__spans").isNotNull()).select(
             "doc_id", F.col("__version").alias("version"), F.explode(sliced("text", "__spans")).alias("p"))
         pieces = pieces.select("doc_id", "version", "p.*")
@@ -223,6 +229,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and all get its result.  Texts under 100 bytes stay whole.
     """
     cut = F.arrow_udf(_cut, "struct<kept: binary, n_removed: long, n_spans: long>")
+    docs = _versioned(docs)
     return _with_spans(docs, repeated_spans(docs)).withColumn("__cut", cut("text", "__spans"))
 
 
