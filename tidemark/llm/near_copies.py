@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
 _REGISTERS = BANDS * BAND_ROWS
+# Rounds in which a member of each bucket meets the others; they settle large groups of copies.
+PIVOT_ROUNDS = 3
 # Buckets of up to this many texts are compared all with all.
 SMALL_BUCKET = 8
 # Shingles are counted by hash, in so many slots.
@@ -246,8 +248,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Each round takes one member of every bucket, its pivot, and compares it with
     the members that no link joins it to yet.  The pivot has then met the whole
     bucket and leaves it.  So a large group of copies is settled by its first
-    pivots.  Once a round finds no link, all pairs still apart that share a bucket
-    are settled together: small buckets in full, the texts of others by their
+    pivots.  After a few rounds all pairs still apart that share a bucket are
+    settled together: small buckets in full, the texts of others by their
     rarest shingles.
     """
     texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
@@ -257,8 +259,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keyed = marks.select("digest", F.explode("keys").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
     members = corpus.kept(keyed.join(buckets, "bucket").select("bucket", "digest", F.col("digest").alias("root")))
-    links, groups, more = None, None, True
-    while more:
+    links, groups = None, None
+    for _ in range(PIVOT_ROUNDS):
         # The smallest digest: the buckets of a large group then share their pivots, and pairs repeat.
         pivots = members.groupBy("bucket").agg(F.min(F.struct("digest", "root")).alias("p"))
         pivots = pivots.select("bucket", F.col("p.digest").alias("pivot"), F.col("p.root").alias("pivot_root"))
@@ -267,8 +269,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct())
         found = _links(pairs, texts, sketches, similarity)
         links = found if links is None else links.union(found)
-        more = not found.isEmpty()
-        if more or groups is None:
+        none = found.isEmpty()
+        if groups is None or not none:
             groups = corpus.kept(components(links))
         # Only buckets with texts that are still apart go on, without their pivots.
         members = (met.where("digest > pivot").select("bucket", "digest")
@@ -278,6 +280,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
         if members.isEmpty():
             return groups
+        if none:
+            break
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     members = corpus.kept(members.join(sizes, "bucket"))
     small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
@@ -318,19 +322,22 @@ def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rows = classes(docs, similarity).groupBy("root", "doc_id", "digest").agg(F.count(F.lit(1)).alias("times"))
     first = corpus.kept(rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "times"))
                                                  .alias("f"))
-                        .select(F.col("f.doc_id").alias("first_id"), F.col("f.digest").alias("first_digest"), "f.times"))
+                        .select(F.col("f.doc_id").alias("__first_id"), F.col("f.digest").alias("__first_digest"),
+                                "f.times"))
     digest = F.md5(corpus.whole_text(F.col("text")))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(checked_broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("first_id"))
-                         & (digest == F.col("first_digest")), "left_semi").select(*docs.columns)
+        return docs.join(checked_broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("__first_id"))
+                         & (digest == F.col("__first_digest")), "left_semi").select(*docs.columns)
 
     stay, twice = rows_of(first.where("times = 1")), first.where("times > 1")
     if twice.isEmpty():
         return stay
     # Only rows equal in id and text are shuffled to choose one.
+    # Maps can't be hashed; rows that differ in nothing else are as good as each other.
+    plain = [f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
     again = rows_of(twice).groupBy(digest.alias("__digest")).agg(
-        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("__row"))
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*plain)).alias("__row"))
     return stay.union(again.select("__row.*"))
 
 
