@@ -32,8 +32,9 @@ WORD_END = "</w>"
 # Size of the table of words that is sent to the tasks: rows, and bytes of its longest word.
 TABLE_WORDS = 400_000
 TABLE_WORD_BYTES = 48
-# Words that are turned into ids at a time, about; bounds a task's memory.
-_SLICE = 1 << 20
+# Texts whose words are counted, and words that are turned into ids at a time, about; they bound a task's memory.
+_ROWS = 1000
+_SLICE = 1 << 19
 
 # Unicode white space, which Java's \s is not.
 _WHITE = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -99,43 +100,44 @@ class Pieces:
         return [self.ids[p] for p in parts if p is not None]
 
 
-def _split(special: list[str]) -> Column:
-    """Splits texts in Python; a special token is one word."""
-    token = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-
-    def words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            out = []
-            for text in batch.to_pylist():
-                if text is None:
-                    out.append(None)
-                    continue
-                found = []
-                for part in token.split(text):
-                    if part in special:
-                        found.append(part)
-                    else:
-                        # Capital sigma becomes the same letter everywhere in a word.
-                        part = unicodedata.normalize("NFC", part).replace("\u03A3", "\u03C3").lower()
-                        found.extend(_PYTHON_SPLIT.findall(part))
-                out.append(found)
-            yield pa.array(out, pa.list_(pa.string()))
-
-    return F.arrow_udf(words, "array<string>")
+def split(text: str, special: dict[str, int]) -> list[str]:
+    """The words of a text; a special token is one word."""
+    found = []
+    for part in regex.split("(" + "|".join(map(regex.escape, special)) + ")", text):
+        if part in special:
+            found.append(part)
+        else:
+            # Capital sigma becomes the same letter everywhere in a word.
+            found.extend(_PYTHON_SPLIT.findall(unicodedata.normalize("NFC", part).replace("\u03A3", "\u03C3").lower()))
+    return found
 
 
 def words_of(text: Column, pieces: Pieces) -> Column:
     """The words of a text in order, in any case, white space dropped; none for NULL.
 
     Texts with special tokens, or with characters that may have to be composed, are
-    split in Python, all others by Spark.
+    left to ``all_words``: they stand whole behind a NULL.
     """
     text = corpus.whole_text(text)
     plain = text.rlike(rf"\A[{_COMPOSED}]*+\z")
     for token in pieces.special:
         plain &= ~text.contains(token)
-    return F.coalesce(_split(list(pieces.special))(F.when(~plain, text)),
-                      F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)))
+    return F.when(plain, F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))).otherwise(
+        F.array(F.lit(None).cast("string"), text))
+
+
+def all_words(lists: pa.ListArray, special: dict[str, int]) -> pa.ListArray:
+    """The lists from ``words_of``, with the texts split that it left whole."""
+    whole = np.flatnonzero(pc.is_null(pc.list_element(lists.filter(pc.greater(lists.value_lengths(), 0)), 0))
+                           .to_numpy(zero_copy_only=False))
+    if not len(whole):
+        return lists
+    whole = np.flatnonzero(lists.value_lengths().to_numpy(zero_copy_only=False) > 0)[whole]
+    parts, first = [], 0
+    for row in whole.tolist():
+        parts += [lists.slice(first, row - first), pa.array([split(lists[row].as_py()[1], special)], lists.type)]
+        first = row + 1
+    return pa.concat_arrays([*parts, lists.slice(first)])
 
 
 def _encoded(shared) -> Column:
@@ -154,8 +156,9 @@ def word_table(words: DataFrame, shared, rows: int = TABLE_WORDS) -> DataFrame:
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pc.value_counts(batch.column(0).flatten())
-            yield pa.record_batch({"word": found.field(0), "n": found.field(1)})
+            for first in range(0, len(batch), _ROWS):
+                found = pc.value_counts(all_words(batch.column(0).slice(first, _ROWS), shared.value.special).flatten())
+                yield pa.record_batch({"word": found.field(0), "n": found.field(1)})
 
     counts = corpus.kept(words.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                          .where(F.octet_length("word") <= TABLE_WORD_BYTES)
@@ -217,6 +220,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
+            lists = all_words(lists, shared.value.special)
             ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
             out, first = [], 0
             while first < len(lists):
@@ -225,6 +229,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
                 out.extend(table.value.encode_rows(lists.slice(first, last - first), shared.value))
                 first = last
             yield pa.array(out, pa.binary())
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, ids(words))
 
@@ -244,6 +249,7 @@ def decode(docs: DataFrame, vocabulary_path: str, ids: str = "token_ids", into:
                 piece = shared.value.texts.take(pa.array(np.frombuffer(row.as_py() or b"", "<u4")))
                 out.append(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(piece)], pa.int32()), piece), " "))
             yield pa.concat_arrays(out)
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, texts(F.col(ids)))
 
