@@ -9,6 +9,8 @@ from tidemark.sources.store import shared_dir
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
+# Whether Spark removes a query's shuffle files as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -17,9 +19,20 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """``df`` written to the cluster's shared checkpoint folder, so that lost executors cost no rework."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the cluster's shared checkpoint folder, so that lost executors cost no rework.
+
+    Its shuffle files are of no more use then and are removed at once, so a job
+    of many steps needs the disk of its largest step, not of all together.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        # The setting counts for queries made while it holds.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def whole_text(text: Column) -> Column:
