@@ -14,10 +14,12 @@ from tidemark.operators import grids
 from tidemark.operators.validation import READINGS_END_DAY
 from tidemark.plans import layers
 from tidemark.plans.daily import CURRENT_DAILY_RAW_SQL
-from tidemark.plans.sql_common import CURRENT_READINGS, VALID_READINGS, key_text_sql
+from tidemark.plans.sql_common import (
+    CURRENT_READINGS, VALID_READINGS, WEEKLY_GRID, key_text_sql, tuesday_sql, valid_raw_sql,
+)
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import TableStore, run_store
-from tidemark.streaming import refresh
+from tidemark.streaming import readiness, refresh
 from tidemark.streaming.sources import table_stream
 
 
@@ -77,6 +79,16 @@ def streaming_late_detector(spark: SparkSession, folder: str, store: str | None
     return store.read_or_empty(refresh.LATE, refresh.LATE_SCHEMA).drop("window_date")
 
 
+def streaming_week_readiness(spark: SparkSession, folder: str, store: str | None = None,
+                             as_of: _dt.datetime = grids.DEFAULT_AS_OF) -> DataFrame:
+    """Weeks reported when all their inputs have arrived, or as incomplete once their grace has ended."""
+    inputs = Inputs(spark, folder)
+    store = run_store(spark, "streaming_week_readiness", store)
+    readiness.arrivals_stream(table_stream(spark, folder, "daily_raw"), table_stream(spark, folder, "weekly_raw"),
+                              store, inputs.categories, refresh.checkpoint_path(store, "week_readiness"))
+    return readiness.week_reports(store, layers.default_grid(inputs.categories, layers.WEEKLY, as_of), as_of)
+
+
 # Expected results stated in DuckDB SQL over the input tables, checked by the tests.
 STREAMING_READINGS_REFRESH_SQL = f"""
 SELECT {key_text_sql('day')} AS partition_date, cc AS static_partition, CAST(sum(amount) AS BIGINT) AS value,
@@ -99,3 +111,18 @@ GROUP BY day, cc
 """
 
 STREAMING_RAW_UPSERT_SQL = CURRENT_DAILY_RAW_SQL
+
+STREAMING_WEEK_READINESS_SQL = f"""
+WITH arrived AS (
+    SELECT {tuesday_sql('d')} AS wk, c, d AS part, FALSE AS weekly, min(loaded_at) AS at
+    FROM ({valid_raw_sql('daily_raw', 1)}) GROUP BY ALL
+    UNION ALL SELECT d, c, d, TRUE, min(loaded_at) FROM ({valid_raw_sql('weekly_raw', 7)}) GROUP BY ALL),
+grid AS (SELECT d, c, timezone('UTC', CAST(d + 8 AS TIMESTAMP)) AS deadline FROM ({WEEKLY_GRID})),
+weeks AS (
+    SELECT g.d, g.c, g.deadline, count(a.at) AS n, max(a.at) AS last_at, count(a.at) FILTER (NOT a.weekly) AS n_days,
+           count(a.at) FILTER (a.weekly) AS n_weekly
+    FROM grid g LEFT JOIN arrived a ON a.wk = g.d AND a.c = g.c AND a.at <= g.deadline GROUP BY ALL)
+SELECT {key_text_sql('d')} AS partition_date, c AS static_partition, n = 8 AS ready,
+       CASE WHEN n = 8 THEN last_at ELSE deadline END AS reported_at, n_days AS days_present, n_weekly > 0 AS has_weekly
+FROM weeks
+"""

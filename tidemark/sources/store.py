@@ -84,15 +84,18 @@ def in_windows(windows: Iterable[_dt.date]) -> Column:
     return F.expr(f"{WINDOW} IN ({dates})") if dates else F.lit(False)
 
 
-def window_digests(rows: DataFrame, *within: str) -> DataFrame:
-    """A ``digest`` of the rows of each window, or of finer groups: equal for equal rows in any order."""
+def window_digests(rows: DataFrame, *within: str, **also: Column) -> DataFrame:
+    """A ``digest`` of the rows of each window, or of finer groups: equal for equal rows in any order.
+
+    ``also`` names further aggregates to take in the same pass.
+    """
     group = [WINDOW, *within]
     columns = [c for c in rows.columns if c not in group]
     # NULLs leave a hash as it is, so where they stand is hashed too.
     row = F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
-    return rows.select(*group, row.alias("_h")).groupBy(*group).agg(F.struct(
+    return rows.withColumn("_h", row).groupBy(*group).agg(F.struct(
         F.count(F.lit(1)).alias("n"), F.bit_xor("_h").alias("x"), F.sum(F.pmod("_h", F.lit(1 << 31))).alias("s"))
-        .alias("digest"))
+        .alias("digest"), *[total.alias(name) for name, total in also.items()])
 
 
 class TableStore:
