@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -104,6 +105,11 @@ def write_tables(spark: SparkSession, folder: str, **tables) -> str:
     return folder
 
 
+def files(table: str) -> dict[str, int]:
+    """Data files of a stored table with the time each was written."""
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(os.path.join(table, "*", "*.parquet"))}
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="tidemark-case-")

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.conftest import data_dir, duck, spark_rows, duck_rows
-from tidemark.plans import changes, streams
+from tests.conftest import data_dir, duck, duck_rows, files, spark_rows
+from tidemark.operators import grids
+from tidemark.plans import changes, layers, streams
 from tidemark.sources.readers import Inputs
 from tidemark.sources.store import run_store
-from tidemark.streaming import refresh
+from tidemark.streaming import readiness, refresh
 from tidemark.streaming.sources import table_stream
 
 
@@ -110,7 +111,7 @@ def test_raw_upsert_with_older_batch_last_keeps_the_newest(spark, scratch):
     refresh.raw_upsert_stream(table_stream(spark, scratch, "daily_raw"), store, cats, checkpoint)
     pq.write_table(table.slice(0, half), os.path.join(scratch, "daily_raw-001.parquet"))
     refresh.raw_upsert_stream(table_stream(spark, scratch, "daily_raw"), store, cats, checkpoint)
-    from tidemark.plans import daily, layers
+    from tidemark.plans import daily
     got = spark_rows(layers.layer_columns(store.read(layers.RAW["daily"], layers.RAW_SCHEMA)))
     assert got == duck_rows(duck(source), daily.CURRENT_DAILY_RAW_SQL)
 
@@ -126,3 +127,48 @@ def test_restatement_does_not_depend_on_the_order_of_feeds(spark, scratch):
                                    refresh.checkpoint_path(store, name), grain)
     got = spark_rows(streams.restated_exports(store))
     assert got == duck_rows(duck(source), changes.STREAMING_RESTATEMENT_SQL)
+
+
+def test_week_readiness_in_any_batching_and_after_a_restart(spark, scratch):
+    source = data_dir("sf0.001")
+    paths = _split(source, "daily_raw", scratch, 3) + _split(source, "weekly_raw", scratch, 2)
+    # The oldest daily deliveries come last, after a restart.
+    held_back = paths[0] + ".later"
+    os.rename(paths[0], held_back)
+    store = run_store(spark, "test")
+    cats = Inputs(spark, source).categories
+    checkpoint = refresh.checkpoint_path(store, "week_readiness")
+
+    def run() -> None:
+        readiness.arrivals_stream(table_stream(spark, scratch, "daily_raw", 1), table_stream(spark, scratch, "weekly_raw", 1),
+                                  store, cats, checkpoint)
+
+    run()
+    os.rename(held_back, paths[0])
+    run()
+    before = files(store.path(readiness.ARRIVALS))
+    run()
+    assert files(store.path(readiness.ARRIVALS)) == before
+    weeks = layers.default_grid(cats, layers.WEEKLY)
+    got = spark_rows(readiness.week_reports(store, weeks, grids.DEFAULT_AS_OF))
+    assert got == duck_rows(duck(source), streams.STREAMING_WEEK_READINESS_SQL)
+
+
+def test_ready_week_is_reported_before_its_deadline(spark):
+    store = run_store(spark, "test")
+    week, utc = dt.date(2025, 5, 6), dt.timezone.utc
+    last = dt.datetime(2025, 5, 13, 2, tzinfo=utc)
+    store.build(readiness.ARRIVALS, spark.createDataFrame(
+        [("2025-05-06 00:00:00", "A", [last] * 8, week), ("2025-05-06 00:00:00", "B", [last] * 7 + [None], week)],
+        readiness.ARRIVALS_SCHEMA))
+    weeks = spark.createDataFrame([("2025-05-06 00:00:00", c, week) for c in "ABC"],
+                                  "partition_date string, static_partition string, window_date date")
+
+    def reported(hour: int, day: int = 13) -> dict:
+        now = dt.datetime(2025, 5, day, hour, tzinfo=utc)
+        return {r.static_partition: (r.ready, r.days_present, r.has_weekly)
+                for r in readiness.week_reports(store, weeks, now).collect()}
+
+    assert reported(1) == {}
+    assert reported(2) == {"A": (True, 7, True)}
+    assert reported(0, 14) == {"A": (True, 7, True), "B": (False, 7, False), "C": (False, 0, False)}
