@@ -83,3 +83,20 @@ def test_hot_groups_combine_before_the_shuffle(spark, scratch):
     text = plan_text(ingest.ingest_daily(validation.current_readings(inputs.readings, inputs.categories, "daily")))
     assert "partial_max" in text and "partial_count" in text
     assert "partial_sum" in text
+
+
+def test_distinct_sources_keep_no_room_for_sources_not_seen(spark, scratch):
+    rows = _readings()
+    # A made-up reading without a name for its sender, which counts as a sender too.
+    at = dt.datetime(2025, 5, 1, 1, tzinfo=UTC)
+    rows.append((1300, "A", at, 5, "daily", "", at, None))
+    found = readings.approx_distinct_sources(spark, write_tables(spark, scratch, categories=CATS, readings=rows))
+    # Aggregates with buffers of fixed size hold one whole sketch for every day and category at once.
+    text = plan_text(found)
+    assert "ObjectHashAggregate" in text and "partial_hll_sketch_agg" in text
+    latest = _brute_latest(rows)
+    latest["cat"] = latest["category"].str.strip().str.upper()
+    ok = latest[latest["cat"].isin(["A", "B"]) & (latest["event_time"] < pd.Timestamp("2025-09-01", tz="UTC"))]
+    ok = ok.assign(day=ok["event_time"].dt.strftime("%Y-%m-%d 00:00:00"))
+    want = {key: (len(s), float(s.nunique())) for key, s in ok.groupby(["day", "cat"])["source"]}
+    assert {(r.partition_date, r.static_partition): (r.n_readings, r.approx_sources) for r in found.collect()} == want

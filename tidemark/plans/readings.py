@@ -10,6 +10,7 @@ on the map side.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,15 +116,20 @@ def weekly_export_from_readings(spark: SparkSession, folder: str,
 def approx_distinct_sources(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct sending nodes per daily partition of current valid readings.
 
-    HyperLogLog++ sketches merge partially before the shuffle, so a hot
-    partition costs one small sketch per task, not its rows.
+    HyperLogLog sketches merge partially before the shuffle, so a hot partition
+    costs one small sketch per task, not its rows.  A sketch grows with what it
+    has seen, and a task keeps few of them at once, so memory does not grow with
+    the number of partitions.
     """
+    registers = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)
+    # A sketch leaves out empty texts, so each gets a first letter.
+    source = F.concat(F.lit("="), F.col("source"))
     current = _current(Inputs(spark, folder), None)
     return current.groupBy(
         key_text("event_day").alias("partition_date"), F.col("category").alias("static_partition")
     ).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.approx_count_distinct("source", relative_sd).cast("double").alias("approx_sources"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(source, registers)).cast("double").alias("approx_sources"),
     )
 
 
