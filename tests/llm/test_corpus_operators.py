@@ -180,6 +180,25 @@ def test_near_copies_among_pages_of_one_template(spark, monkeypatch, small):
     assert {r.doc_id: r.class_id for r in found} == {i: min(i, 80) for i, _ in rows}
 
 
+def test_copies_of_one_original_are_compared_with_it_not_with_each_other(spark, monkeypatch):
+    # Copies, each with another passage replaced, are 85 % like the original and 73 % like each other.
+    original = words(300, 1, 5000).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 101):
+        at = 23 * i % 276
+        rows.append((i, " ".join([*original[:at], words(20, 100 + i, 5000), *original[at + 20:]])))
+    compared, links = [], near_copies._links
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(near_copies, "_links", counted)
+    found = near_copies.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 101
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = " ".join(["r s t u v w"] * 20 + [words(60, 1)]), " ".join(["r s t u v w"] * 8 + [words(60, 1)])
     block = next(near_copies.blocks(pa.array([a, b])))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus
@@ -35,6 +35,8 @@ BAND_ROWS = 4
 _REGISTERS = BANDS * BAND_ROWS
 # Rounds in which a member of each bucket meets the others; they settle large groups of copies.
 PIVOT_ROUNDS = 3
+# Share of its pairs that a round must link for another one to follow.
+FRUITFUL = 0.1
 # Buckets of up to this many texts are compared all with all.
 SMALL_BUCKET = 8
 # Shingles are counted by hash, in so many slots.
@@ -247,40 +249,43 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Each round takes one member of every bucket, its pivot, and compares it with
     the members that no link joins it to yet.  The pivot has then met the whole
-    bucket and leaves it.  So a large group of copies is settled by its first
-    pivots.  After a few rounds all pairs still apart that share a bucket are
-    settled together: small buckets in full, the texts of others by their
-    rarest shingles.
+    bucket and leaves it.  It is the member that shares the most buckets with the
+    most texts: copies of one original differ more from each other than from it,
+    so it settles a large group at once.  When a round links few texts, or after
+    the last one, all pairs still apart that share a bucket are settled together:
+    small buckets in full, the texts of others by their rarest shingles.
     """
     texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
     marks = corpus.kept(texts.select("digest", signed(F.col("text")).alias("s")).groupBy("digest")
                         .agg(F.first("s").alias("s")).select("digest", "s.keys", "s.sketch"))
     sketches = marks.select("digest", "sketch")
     keyed = marks.select("digest", F.explode("keys").alias("bucket"))
-    buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    members = corpus.kept(keyed.join(buckets, "bucket").select("bucket", "digest", F.col("digest").alias("root")))
+    buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = corpus.kept(keyed.join(buckets, "bucket").select(
+        "bucket", "digest", F.col("digest").alias("root"),
+        F.sum("members").over(Window.partitionBy("digest")).alias("centrality")))
     links, groups = None, None
     for _ in range(PIVOT_ROUNDS):
-        # The smallest digest: the buckets of a large group then share their pivots, and pairs repeat.
-        pivots = members.groupBy("bucket").agg(F.min(F.struct("digest", "root")).alias("p"))
+        # The buckets of a large group share their pivots, and pairs repeat.
+        pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "digest", "root")).alias("p"))
         pivots = pivots.select("bucket", F.col("p.digest").alias("pivot"), F.col("p.root").alias("pivot_root"))
         met = members.join(pivots, "bucket")
         pairs = corpus.kept(met.where("root != pivot_root").select(
             F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct())
         found = _links(pairs, texts, sketches, similarity)
         links = found if links is None else links.union(found)
-        none = found.isEmpty()
-        if groups is None or not none:
+        n_found = found.count()
+        if groups is None or n_found:
             groups = corpus.kept(components(links))
         # Only buckets with texts that are still apart go on, without their pivots.
-        members = (met.where("digest > pivot").select("bucket", "digest")
+        members = (met.where("digest != pivot").select("bucket", "digest", "centrality")
                    .join(groups, F.col("digest") == F.col("node"), "left")
-                   .select("bucket", "digest", F.coalesce("root", "digest").alias("root")))
+                   .select("bucket", "digest", F.coalesce("root", "digest").alias("root"), "centrality"))
         apart = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         members = corpus.kept(members.join(apart.where("low < high").select("bucket"), "bucket"))
         if members.isEmpty():
             return groups
-        if none:
+        if n_found < FRUITFUL * pairs.count():
             break
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     members = corpus.kept(members.join(sizes, "bucket"))
