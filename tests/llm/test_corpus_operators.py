@@ -15,8 +15,8 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_pairs, components, language, match_prints, mixing, near_copies, passages, repetition,
-                          site_quality, suffix_sort, toxicity, web_archive)
+from tidemark.llm import (byte_pairs, components, corpus, language, match_prints, mixing, near_copies, passages,
+                          repetition, site_quality, suffix_sort, toxicity, web_archive)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -199,6 +199,15 @@ def test_copies_of_one_original_are_compared_with_it_not_with_each_other(spark,
     assert sum(compared) < 3 * len(rows)
 
 
+def test_text_steps_get_small_batches_and_leave_the_session_as_it_was(spark):
+    size = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "long")
+    before = spark.conf.get(corpus.BATCH_BYTES)
+    rows = spark.range(100, numPartitions=1).select(size(F.repeat(F.lit("x"), F.lit(100_000))).alias("n"))
+    assert corpus.kept(rows).agg(F.max("n")).first()[0] == 100
+    assert corpus.kept(rows, corpus.TEXT_BATCH).agg(F.max("n")).first()[0] < 50
+    assert spark.conf.get(corpus.BATCH_BYTES) == before
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = " ".join(["r s t u v w"] * 20 + [words(60, 1)]), " ".join(["r s t u v w"] * 8 + [words(60, 1)])
     block = next(near_copies.blocks(pa.array([a, b])))

@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
 _REGISTERS = BANDS * BAND_ROWS
+# Bytes of text that are signed at a time; a worker needs many times as much beside them.
+_SIGN_BYTES = 1 << 19
 # Rounds in which a member of each bucket meets the others; they settle large groups of copies.
 PIVOT_ROUNDS = 3
 # Share of its pairs that a round must link for another one to follow.
@@ -96,7 +98,7 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
     for texts in batches:
         keys, sizes, sketches = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], []
-        for block in blocks(texts):
+        for block in blocks(texts, _SIGN_BYTES):
             found = signatures(block)
             some = np.isfinite(found[:, 0])
             bits = found.view(np.uint64)
@@ -218,7 +220,7 @@ def _close_pairs(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataF
     texts = texts.join(checked_broadcast(nodes), F.col("digest") == F.col("wanted"))
     first = rarest(corpus.whole_text(F.col("text")), _rarity(texts), similarity)
     rows = corpus.kept(texts.select("digest", "root", first.alias("r")).groupBy("digest", "root")
-                       .agg(F.first("r").alias("r")).select("digest", "root", F.inline("r")))
+                       .agg(F.first("r").alias("r")).select("digest", "root", F.inline("r")), corpus.TEXT_BATCH)
     # Of two texts the smaller one shares more of its own shingles, so fewer of its first ones are needed.
     share = similarity / (1 + similarity)
     less = rows.where(F.col("place") <= F.col("size") * (1 - 2 * share) + 1e-6)
@@ -241,7 +243,8 @@ def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, similarity:
                          .groupBy("digest").agg(F.first("text").alias("text")))
     left, right = wanted.toDF("a", "left"), wanted.toDF("b", "right")
     return corpus.kept(likely.join(left, "a").join(right, "b")
-                       .where(overlap(F.col("left"), F.col("right")) >= similarity).select("a", "b"))
+                       .where(overlap(F.col("left"), F.col("right")) >= similarity).select("a", "b"),
+                       corpus.TEXT_BATCH)
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -257,7 +260,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     texts = docs.select(F.md5(corpus.whole_text(F.col("text"))).alias("digest"), "text")
     marks = corpus.kept(texts.select("digest", signed(F.col("text")).alias("s")).groupBy("digest")
-                        .agg(F.first("s").alias("s")).select("digest", "s.keys", "s.sketch"))
+                        .agg(F.first("s").alias("s")).select("digest", "s.keys", "s.sketch"), corpus.TEXT_BATCH)
     sketches = marks.select("digest", "sketch")
     keyed = marks.select("digest", F.explode("keys").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")

@@ -156,7 +156,7 @@ def judge(documents: DataFrame, sites: DataFrame, world: float, host: Column, pa
 def evidence_of(docs: DataFrame) -> DataFrame:
     """One slim row per document: id, host (its source), path (its language section), features."""
     return corpus.kept(docs.select("doc_id", F.col("source").alias("host"), F.col("lang").alias("path"),
-                                   features(F.col("text")).alias("features")))
+                                   features(F.col("text")).alias("features")), corpus.TEXT_BATCH)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
