@@ -5,6 +5,9 @@ the documents left by the stage before, and the folder of the other input
 tables; its result is written as Parquet before the next stage reads it, so a
 failed stage is repeated alone.  All but the last return documents with the
 columns they came with.
+
+The stages that hand whole texts to Python limit its batches for the session,
+unless a limit is set: see ``corpus.small_batches``.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from tidemark.sources.store import shared_dir
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, by their text and their site."""
+    corpus.small_batches(spark)
     return site_quality.keep_good(docs, corpus.read(spark, folder, "labels"))
 
 
@@ -31,6 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has too."""
+    corpus.small_batches(spark)
     return passages.keep_first_passages(docs)
 
 
@@ -41,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
+    corpus.small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
     coded = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "source", "text"), path), path)
     return coded.select("doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -208,6 +208,33 @@ def test_text_steps_get_small_batches_and_leave_the_session_as_it_was(spark):
     assert spark.conf.get(corpus.BATCH_BYTES) == before
 
 
+def test_small_batches_hold_for_later_results_unless_a_limit_is_set(spark):
+    size = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "long")
+    rows = spark.range(100, numPartitions=1).select(size(F.repeat(F.lit("x"), F.lit(100_000))).alias("n"))
+    try:
+        corpus.small_batches(spark)
+        assert rows.agg(F.max("n")).first()[0] < 50
+        spark.conf.set(corpus.BATCH_BYTES, "1000000")
+        corpus.small_batches(spark)
+        assert spark.conf.get(corpus.BATCH_BYTES) == "1000000"
+    finally:
+        spark.conf.unset(corpus.BATCH_BYTES)
+
+
+def test_results_of_a_large_batch_are_handed_on_in_parts():
+    texts = pa.array([words(400, i) for i in range(1200)])
+    parts = list(passages._segment_rows(passages.ANCHORS[0])(iter([texts])))
+    assert sum(map(len, parts)) == len(texts) and max(map(len, parts)) < 300
+    none = pa.nulls(len(texts), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))
+    parts = list(passages._cut(iter([(texts, none)])))
+    assert max(map(len, parts)) <= 500
+    assert [r["kept"].decode() for p in parts for r in p.to_pylist()] == texts.to_pylist()
+    vocabulary = byte_pairs.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
+    lists = pa.array([["a", " word"] * 200] * 1200)
+    parts = list(byte_pairs.encoded_parts(iter([lists]), vocabulary))
+    assert sum(map(len, parts)) == len(lists) and len(parts) > 1
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = " ".join(["r s t u v w"] * 20 + [words(60, 1)]), " ".join(["r s t u v w"] * 8 + [words(60, 1)])
     block = next(near_copies.blocks(pa.array([a, b])))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus
+from tidemark.llm.text_blocks import sliced
 
 # Unicode white space, which Java's \s is not.
 _WHITE = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -34,7 +35,7 @@ NO_MERGE = np.int64(1 << 40)
 # Words that are turned into token ids at a time.
 _SLICE = 1 << 18
 # Words that merges are replayed over at a time, about; bounds a task's memory.
-CORPUS_WORDS = 750_000
+CORPUS_WORDS = 250_000
 
 
 class Vocabulary:
@@ -174,6 +175,18 @@ def encode_words(words: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
+def encoded_parts(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """``encode_words`` of about ``CORPUS_WORDS`` words at a time, each part handed on before the next."""
+    for words in batches:
+        rows = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+        first = 0
+        while first < len(words):
+            last = max(first + 1, int(np.searchsorted(rows, rows[first] + CORPUS_WORDS, side="right")) - 1)
+            yield encode_words(words[first:last], vocabulary)
+            first = last
+        pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add a binary column with the token ids of each whole text.
 
@@ -184,15 +197,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in batches:
-            rows = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
-            parts, first = [pa.array([], pa.binary())], 0
-            while first < len(words):
-                last = max(first + 1, int(np.searchsorted(rows, rows[first] + CORPUS_WORDS, side="right")) - 1)
-                parts.append(encode_words(words[first:last], shared.value))
-                first = last
-            yield pa.concat_arrays(parts)
-            pa.default_memory_pool().release_unused()
+        yield from encoded_parts(batches, shared.value)
 
     return docs.withColumn(into, ids(F.regexp_extract_all(corpus.whole_text(F.col(text)), F.lit(SPLIT), F.lit(0))))
 
@@ -204,7 +209,7 @@ def decode(docs: DataFrame, vocabulary_path: str, ids: str = "token_ids", into:
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.tokens.__getitem__
-        for packed in batches:
+        for packed in sliced(batches):
             yield pa.array([b"".join(map(token, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed],
                            pa.binary())
 

@@ -39,6 +39,8 @@ FOLDS, HELD_OUT = 4, 2
 # Documents that the models are fitted on, at most, spread evenly over the languages.
 TRAINING_ROWS = 3_000
 SLOTS = 2048
+# Bytes of text that are read at a time.  The strings at a text's ends reach into its neighbours in the block.
+_BLOCK_BYTES = 1 << 20
 
 # Letters in lower case keep a code of their own, bytes outside ASCII too; everything else is a gap.
 _CODE = np.zeros(256, np.uint32)
@@ -59,7 +61,7 @@ def slots(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _histograms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         out = []
-        for block in blocks(texts):
+        for block in blocks(texts, _BLOCK_BYTES):
             slot, at = slots(block)
             text = np.searchsorted(block.offsets, at, side="right") - 1
             counts = np.bincount(text * SLOTS + slot, minlength=block.size * SLOTS).reshape(-1, SLOTS)
@@ -145,7 +147,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text") ->
         model = shared.value
         for texts in batches:
             best, score = [], []
-            for block in blocks(texts):
+            for block in blocks(texts, _BLOCK_BYTES):
                 slot, at = slots(block)
                 bounds = np.searchsorted(at, block.offsets)
                 size = np.maximum(np.diff(bounds), 1)

@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus, suffix_sort
-from tidemark.llm.text_blocks import Block, blocks, rolling
+from tidemark.llm.text_blocks import Block, blocks, rolling, sliced
 from tidemark.operators.dims import checked_broadcast
 
 LENGTH = suffix_sort.DEPTH
 # Lengths of the short strings whose smallest hash is a segment's key: the first one, and those for keys with too
 # many different segments.
 ANCHORS = (40, 70, LENGTH)
-# Bytes of text that one task sorts by suffix, about.
-SHARD_BYTES = 3 << 20
+# Bytes of text that one task sorts by suffix, about; it needs some 40 times as much memory.
+SHARD_BYTES = 1 << 20
 _SEGMENT = pa.struct([("key", pa.int64()), ("content", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
 
 
@@ -71,28 +71,26 @@ def _segment_rows(anchor: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Arr
         for texts in batches:
             if pa.types.is_binary(texts.type):  # pieces may begin or end inside a character
                 texts = texts.view(pa.string())
-            counts, columns = [], []
+            # The segments of a text take as much room as itself, so each block's are handed on at once.
             for block in blocks(texts):
                 text, start, stop, key, content = segments(block, anchor)
-                counts.append(block.per_text(text))
-                columns.append((key.view(np.int64), content.view(np.int64), start - block.offsets[text], stop - start))
-            if not counts:
-                yield pa.array([], pa.list_(_SEGMENT))
-                continue
-            offsets = pa.array(np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32))
-            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], fields=list(_SEGMENT))
-            yield pa.ListArray.from_arrays(offsets, rows)
+                offsets = pa.array(np.append(0, np.cumsum(block.per_text(text))).astype(np.int32))
+                columns = (key.view(np.int64), content.view(np.int64), start - block.offsets[text], stop - start)
+                rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_SEGMENT))
+                yield pa.ListArray.from_arrays(offsets, rows)
 
     return rows_of
 
 
-def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts, spans):
-        data = (text.as_py() or "").encode()
-        out.append([{"key": c["key"], "start": c["start"], "piece": data[c["start"]:c["start"] + c["length"]]}
-                    for c in cuts.as_py() or ()])
-    return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])))
+def _slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())]))
+    for texts, spans in sliced(batches):
+        out = []
+        for text, cuts in zip(texts, spans):
+            data = (text.as_py() or "").encode()
+            out.append([{"key": c["key"], "start": c["start"], "piece": data[c["start"]:c["start"] + c["length"]]}
+                        for c in cuts.as_py() or ()])
+        yield pa.array(out, kind)
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +124,22 @@ def _sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          "start": pa.array(start), "length": pa.array(length)}).to_batches()
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts, spans):
-        data = (text.as_py() or "").encode()
-        kept, at, removed, runs = [], 0, 0, 0
-        for cut in sorted((c["start"], c["start"] + c["length"]) for c in cuts.as_py() or ()):
-            if cut[0] > at or not runs:
-                kept.append(data[at:cut[0]])
-                runs, at = runs + 1, cut[0]
-            removed += max(cut[1] - at, 0)
-            at = max(at, cut[1])
-        kept.append(data[at:])
-        out.append({"kept": b"".join(kept), "n_removed": removed, "n_spans": runs})
-    return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+    for texts, spans in sliced(batches):
+        out = []
+        for text, cuts in zip(texts, spans):
+            data = (text.as_py() or "").encode()
+            kept, at, removed, runs = [], 0, 0, 0
+            for cut in sorted((c["start"], c["start"] + c["length"]) for c in cuts.as_py() or ()):
+                if cut[0] > at or not runs:
+                    kept.append(data[at:cut[0]])
+                    runs, at = runs + 1, cut[0]
+                removed += max(cut[1] - at, 0)
+                at = max(at, cut[1])
+            kept.append(data[at:])
+            out.append({"kept": b"".join(kept), "n_removed": removed, "n_spans": runs})
+        yield pa.array(out, kind)
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``__spans``, the different spans of a document, NULL if it has none."""
     fields = [c for c in spans.columns if c not in ("doc_id", "version")]
     lists = corpus.kept(spans.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
-                        .agg(F.collect_set(F.struct(*fields)).alias("__spans")))
+                        .agg(F.collect_set(F.struct(*fields)).alias("__spans")), corpus.TEXT_BATCH)
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("__id"))
                      & (F.col("__own") == F.col("__version")), "left")
 
@@ -177,7 +177,7 @@ def _settled(rows: DataFrame) -> DataFrame:
     keys = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
                                     F.max("content").alias("high"))
             .where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = corpus.kept(rows.join(keys, "key"))
+    shared = corpus.kept(rows.join(keys, "key"), corpus.TEXT_BATCH)
     place = F.struct("doc_id", "version", "start")
     first = shared.groupBy("key", "content").agg(F.min(place).alias("first"))
     return corpus.kept(shared.join(first, ["key", "content"]).withColumn("copy", ~place.eqNullSafe(F.col("first")))
@@ -192,7 +192,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Different segments of one key are sorted together.  If they are too many for a
     shard, they are cut again by longer short strings, which fewer of them share.
     """
-    sliced = F.arrow_udf(_slices, "array<struct<key: long, start: long, piece: binary>>")
+    slices = F.arrow_udf(_slices, "array<struct<key: long, start: long, piece: binary>>")
     rows = _segments_of(docs.select("doc_id", F.col("__own").alias("version"), F.lit(0).alias("begin"), "text"),
                         "text", ANCHORS[0])
     spans = None
@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         open_ = rows.where("not copy")
         pieces = _with_spans(docs.select("doc_id", "text", "__own"), open_.select("doc_id", "version", "start", "length", "key"))
         pieces = pieces.where(F.col("__spans").isNotNull()).select(
-            "doc_id", F.col("__version").alias("version"), F.explode(sliced("text", "__spans")).alias("p"))
+            "doc_id", F.col("__version").alias("version"), F.explode(slices("text", "__spans")).alias("p"))
         pieces = pieces.select("doc_id", "version", "p.*")
         sizes = open_.groupBy("key").agg(F.sum("length").alias("size"))
         large = corpus.kept(sizes.where(F.col("size") > SHARD_BYTES).select("key"))
@@ -209,7 +209,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         again = longer is not None and not large.isEmpty()
         if again:
             large = checked_broadcast(large)
-            rest = corpus.kept(pieces.join(large, "key", "left_semi"))
+            rest = corpus.kept(pieces.join(large, "key", "left_semi"), corpus.TEXT_BATCH)
             pieces = pieces.join(large, "key", "left_anti")
             sizes = sizes.where(F.col("size") <= SHARD_BYTES)
         size = sizes.agg(F.sum("size")).first()[0] or 0

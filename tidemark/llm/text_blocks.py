@@ -1,6 +1,6 @@
 """Numpy views of Arrow text columns: word bounds and hashes for many texts at once.
 
-Texts are handled in blocks of a few megabytes, so that memory depends on the
+Texts are handled in blocks of a quarter of a megabyte, so that memory depends on the
 block size and the longest single text, not on the number of rows in a batch.
 """
 
@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Rows that functions over single values handle at a time.
+SLICE_ROWS = 500
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
@@ -113,6 +115,15 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def sliced(batches: Iterator, rows: int = SLICE_ROWS) -> Iterator:
+    """The same columns, one array or a tuple of them at a time, in batches of at most so many rows."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for first in range(0, len(columns[0]), rows):
+            part = tuple(c.slice(first, rows) for c in columns)
+            yield part if isinstance(batch, tuple) else part[0]
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs twice or more."""
     order = np.argsort(keys)
