@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,15 @@ def test_registered_word_piece_job(spark, scratch):
     assert rows[1].decoded_sha256 == hashlib.sha256(b"two</w> words</w>").hexdigest()
 
 
+def test_ids_of_a_large_batch_are_handed_on_in_parts():
+    pieces = word_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], word_pieces.VOCABULARY))
+    table = word_pieces.WordTable(pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+    lists = pa.array([["two", "words"] * 300] * 2000)
+    parts = list(word_pieces.encoded_parts(iter([lists]), table, pieces))
+    assert sum(map(len, parts)) == len(lists) and len(parts) > 2
+    assert len({row.as_py() for part in parts for row in part}) == 1
+
+
 def _near(a: str, b: str) -> bool:
     """Whether two words differ by exactly one inserted, deleted or replaced letter."""
     if len(a) == len(b):

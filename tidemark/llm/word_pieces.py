@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus
+from tidemark.llm.text_blocks import sliced
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -162,7 +163,7 @@ def word_table(words: DataFrame, shared, rows: int = TABLE_WORDS) -> DataFrame:
 
     counts = corpus.kept(words.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                          .where(F.octet_length("word") <= TABLE_WORD_BYTES)
-                         .withColumn("step", F.floor(F.log2("n") * 12).cast("int")))
+                         .withColumn("step", F.floor(F.log2("n") * 12).cast("int")), corpus.TEXT_BATCH)
     steps = sorted(counts.groupBy("step").count().collect(), reverse=True)
     room = np.cumsum([s["count"] for s in steps]) <= rows
     least = min((s["step"] for s, fits in zip(steps, room) if fits), default=1 << 30)
@@ -204,6 +205,20 @@ class WordTable:
         return [stream[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])]
 
 
+def encoded_parts(batches: Iterator[pa.Array], table: WordTable, pieces: Pieces) -> Iterator[pa.Array]:
+    """The packed ids of lists from ``words_of``, about ``_SLICE`` words at a time, handed on before the next."""
+    for lists in batches:
+        lists = all_words(lists, pieces.special)
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(lists):
+            begin = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, begin + _SLICE, side="right")))
+            yield pa.array(table.encode_rows(lists.slice(first, last - first), pieces), pa.binary())
+            first = last
+        pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str = "token_ids",
            table_words: int = TABLE_WORDS) -> DataFrame:
     """Add a binary column with the ids of each whole text, as little-endian 32-bit integers.
@@ -219,17 +234,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lists = all_words(lists, shared.value.special)
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-            out, first = [], 0
-            while first < len(lists):
-                begin = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, begin + _SLICE, side="right")))
-                out.extend(table.value.encode_rows(lists.slice(first, last - first), shared.value))
-                first = last
-            yield pa.array(out, pa.binary())
-            pa.default_memory_pool().release_unused()
+        yield from encoded_parts(batches, table.value, shared.value)
 
     return docs.withColumn(into, ids(words))
 
@@ -243,7 +248,7 @@ def decode(docs: DataFrame, vocabulary_path: str, ids: str = "token_ids", into:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for packed in batches:
+        for packed in sliced(batches):
             out = [pa.array([], pa.string())]
             for row in packed:
                 piece = shared.value.texts.take(pa.array(np.frombuffer(row.as_py() or b"", "<u4")))
@@ -263,6 +268,8 @@ def piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
-    return decode(encode(docs, path), path).select(
+    # The digests are short, so keeping them costs little and lets the texts pass in small batches.
+    return corpus.kept(decode(encode(docs, path), path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")),
+        corpus.TEXT_BATCH)
