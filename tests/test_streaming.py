@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck, duck_rows, files, spark_rows
 from tidemark.operators import grids
@@ -62,6 +63,33 @@ def test_replayed_batch_changes_nothing(spark):
     batch.unpersist()
 
 
+def test_readings_refresh_reads_only_the_columns_it_needs(spark, scratch):
+    source = data_dir("sf0.001")
+    _split(source, "readings", scratch, 2)
+    store = run_store(spark, "test")
+    # Whoever reads a note fails.
+    stream = table_stream(spark, scratch, "readings", 1).withColumn("note", F.raise_error(F.lit("a note was read")))
+    refresh.readings_refresh_stream(stream, store, Inputs(spark, source).categories,
+                                    refresh.checkpoint_path(store, "readings"))
+    assert spark_rows(refresh.read_totals(store)) == duck_rows(duck(source), streams.STREAMING_READINGS_REFRESH_SQL)
+
+
+def test_each_delivery_is_read_once(spark):
+    readings = Inputs(spark, data_dir("sf0.001")).readings
+    store = run_store(spark, "test")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(reading_id):
+        seen.add(1)
+        return reading_id
+
+    counted = F.udf(count, "long").asNondeterministic()
+    n = readings.count()
+    for epoch in range(2):
+        refresh._upsert_latest(store, readings.withColumn("reading_id", counted("reading_id")), epoch)
+        assert seen.value == n * (epoch + 1)
+
+
 def test_stop_between_the_two_writes_loses_no_day(spark, scratch, monkeypatch):
     """A correction moves a reading to another day; the job stops before it has written the totals."""
     cats = Inputs(spark, data_dir("sf0.001")).categories

streaming_readings_refresh: read each delivery once, without notes

Symptom: The first delivery was copied into Spark's cache though it is used once, and its notes were read though nothing uses them. Later deliveries were reduced to one row per reading again for every step of the merge.
Evidence: Over 0.08 GB, caching the delivery took 11 s of task time and reducing it from the cache another 5 s; columns chosen inside foreachBatch do not reach the file scan.
Fix: Choose the columns on the stream, write the first delivery without caching it, and cache later ones after they are reduced to one row per reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 773 -> 666 s, shuffle 3.74 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.48 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3038 -> 1999 s, shuffle 23.35 -> 18.96 GB, spill 6.17 -> 0.00 GB, read 18.33 -> 8.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 682 -> 499 s, shuffle 3.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.48 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -88,13 +88,21 @@ def _touched(store: TableStore, epoch: int, windows: list) -> list:
 
 def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list:
     """Keep one row per reading id, its newest version; return the windows whose rows changed."""
-    rows = batch.select("reading_id", "category", "event_time", "amount", "feed", "source", "ingested_at").withColumn(
-        WINDOW, F.coalesce(utc_day("event_time"), F.to_date(F.lit(NO_DAY))))
-    rows = validation.latest_readings(rows.drop(WINDOW)).drop("n_rows").withColumn(
+    rows = validation.latest_readings(batch).drop("n_rows").withColumn(
         WINDOW, F.coalesce(utc_day("event_time"), F.to_date(F.lit(NO_DAY))))
     if not store.exists(LATEST, LATEST_SCHEMA):
         store.build(LATEST, rows)
         return TableStore.windows_of(store.read(LATEST, LATEST_SCHEMA))
+    # Merging looks at the rows several times; a first build writes them once.
+    rows = rows.persist()
+    try:
+        return _merge_latest(store, rows, epoch)
+    finally:
+        rows.unpersist()
+
+
+def _merge_latest(store: TableStore, rows: DataFrame, epoch: int) -> list:
+    """Merge ``rows``, one per reading id, into the stored readings; return the windows whose rows changed."""
     stored = store.read(LATEST, LATEST_SCHEMA)
     ids = rows.select("reading_id")
     previous = stored.select("reading_id", WINDOW).join(ids, "reading_id", "left_semi")
@@ -121,12 +129,7 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
     of ``end_day`` and later are stored, not counted.
     """
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch = batch.select("reading_id", "category", "event_time", "amount", "feed", "source",
-                             "ingested_at").persist()
-        try:
-            windows = _upsert_latest(store, batch, epoch)
-        finally:
-            batch.unpersist()
+        windows = _upsert_latest(store, batch, epoch)
         if not windows:
             return
         latest = store.read(LATEST, LATEST_SCHEMA).where(in_windows(windows))
@@ -137,7 +140,9 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
         totals = totals.select(key_text(WINDOW).alias("partition_date"), "static_partition", "value",
                                "n_readings", WINDOW)
         store.replace_windows(TOTALS, totals, TOTALS_SCHEMA, windows=windows)
-    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
+    # Chosen before the batches are made: a choice within a batch would not reach the scan of the files.
+    needed = stream.select("reading_id", "category", "event_time", "amount", "feed", "source", "ingested_at")
+    run_until_caught_up(needed.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_totals(store: TableStore) -> DataFrame:
