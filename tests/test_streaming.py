@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck, duck_rows, files, spark_rows
+from tests.test_plans import plan_text
 from tidemark.operators import grids
 from tidemark.plans import changes, layers, streams
 from tidemark.sources.readers import Inputs
-from tidemark.sources.store import run_store
+from tidemark.sources.store import TableStore, run_store
 from tidemark.streaming import readiness, refresh
 from tidemark.streaming.sources import table_stream
 
@@ -90,6 +91,39 @@ def test_each_delivery_is_read_once(spark):
         assert seen.value == n * (epoch + 1)
 
 
+def test_first_delivery_is_not_scanned_for_its_days(spark, scratch, monkeypatch):
+    source = data_dir("sf0.001")
+    readings = pq.read_table(os.path.join(source, "readings.parquet"))
+    store = run_store(spark, "test")
+
+    def run() -> None:
+        refresh.readings_refresh_stream(table_stream(spark, scratch, "readings"), store,
+                                        Inputs(spark, source).categories, refresh.checkpoint_path(store, "readings"))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "windows_of", None)
+        # A delivery without rows makes empty tables, which the next one fills.
+        pq.write_table(readings.slice(0, 0), os.path.join(scratch, "readings-0.parquet"))
+        run()
+    assert refresh.read_totals(store).count() == 0
+    pq.write_table(readings, os.path.join(scratch, "readings-1.parquet"))
+    run()
+    assert spark_rows(refresh.read_totals(store)) == duck_rows(duck(source), streams.STREAMING_READINGS_REFRESH_SQL)
+
+
+def test_totals_of_unique_readings_need_one_small_shuffle(spark):
+    # Made-up readings, one without an id and one without an amount.
+    at = dt.datetime(2025, 5, 6, 12, tzinfo=dt.timezone.utc)
+    latest = spark.createDataFrame(
+        [(1, " a", at, 5, "daily", "s", at, at.date()), (2, "A", at, None, "daily", "s", at, at.date()),
+         (None, "A", at, 7, "daily", "s", at, at.date()), (3, "A", at, 9, "weekly", "s", at, at.date()),
+         (4, "B", at, None, "daily", "s", at, at.date())], refresh.LATEST_SCHEMA)
+    categories = spark.createDataFrame([("A",), ("B",)], "category string")
+    totals = refresh.feed_totals(latest, categories, "daily", dt.date(2025, 9, 1))
+    assert plan_text(totals).count("Exchange hashpartitioning") == 1
+    assert sorted((r.static_partition, r.value, r.n_readings) for r in totals.collect()) == [("A", 12, 2), ("B", None, 1)]
+
+
 def test_stop_between_the_two_writes_loses_no_day(spark, scratch, monkeypatch):
     """A correction moves a reading to another day; the job stops before it has written the totals."""
     cats = Inputs(spark, data_dir("sf0.001")).categories

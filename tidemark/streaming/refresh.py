streaming_readings_refresh: total stored readings in one small shuffle

Symptom: After the first delivery, all stored readings were read once to list their days and again to total them, and every reading id was shuffled to count distinct ones.
Evidence: Over 0.08 GB, 3.8 million stored rows were read twice, and the totals shuffled 55 MB of reading ids, although the table holds each reading once.
Fix: Count readings instead of distinct ids, and total all stored readings after a first build without looking up their days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 773 -> 666 s, shuffle 3.74 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.48 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3038 -> 1999 s, shuffle 23.35 -> 18.96 GB, spill 6.17 -> 0.00 GB, read 18.33 -> 8.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 682 -> 499 s, shuffle 3.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.48 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -86,12 +86,17 @@ def _touched(store: TableStore, epoch: int, windows: list) -> list:
     return every
 
 
-def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list:
-    """Keep one row per reading id, its newest version; return the windows whose rows changed."""
+def _upsert_latest(store: TableStore, batch: DataFrame, epoch: int) -> list | None:
+    """Keep one row per reading id, its newest version; return the windows whose rows changed.
+
+    ``None`` stands for all windows: the readings are new and there are no totals yet.
+    """
     rows = validation.latest_readings(batch).drop("n_rows").withColumn(
         WINDOW, F.coalesce(utc_day("event_time"), F.to_date(F.lit(NO_DAY))))
     if not store.exists(LATEST, LATEST_SCHEMA):
         store.build(LATEST, rows)
+        if not store.exists(TOTALS, TOTALS_SCHEMA):
+            return None
         return TableStore.windows_of(store.read(LATEST, LATEST_SCHEMA))
     # Merging looks at the rows several times; a first build writes them once.
     rows = rows.persist()
@@ -120,6 +125,15 @@ def _merge_latest(store: TableStore, rows: DataFrame, epoch: int) -> list:
     return windows
 
 
+def feed_totals(latest: DataFrame, categories: DataFrame, feed: str, end_day: _dt.date) -> DataFrame:
+    """Totals per day and category of one feed's valid readings; ``latest`` holds each reading once."""
+    tagged = validation.validate_readings(latest, categories, end_day=end_day).where(
+        (F.col("status") == "ok") & (F.col("feed") == feed))
+    totals = tagged.groupBy(F.col("event_day").alias(WINDOW), F.col("category_clean").alias("static_partition")) \
+        .agg(F.sum("amount").cast("long").alias("value"), F.count("reading_id").alias("n_readings"))
+    return totals.select(key_text(WINDOW).alias("partition_date"), "static_partition", "value", "n_readings", WINDOW)
+
+
 def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: DataFrame, checkpoint: str,
                             feed: str = "daily", end_day: _dt.date = validation.READINGS_END_DAY) -> None:
     """Keep per-day totals of one feed's current valid readings as readings stream in.
@@ -130,15 +144,12 @@ def readings_refresh_stream(stream: DataFrame, store: TableStore, categories: Da
     """
     def apply(batch: DataFrame, epoch: int) -> None:
         windows = _upsert_latest(store, batch, epoch)
-        if not windows:
+        if windows == []:
             return
-        latest = store.read(LATEST, LATEST_SCHEMA).where(in_windows(windows))
-        tagged = validation.validate_readings(latest, categories, end_day=end_day).where(
-            (F.col("status") == "ok") & (F.col("feed") == feed))
-        totals = tagged.groupBy(F.col("event_day").alias(WINDOW), F.col("category_clean").alias("static_partition")) \
-            .agg(F.sum("amount").cast("long").alias("value"), F.count_distinct("reading_id").alias("n_readings"))
-        totals = totals.select(key_text(WINDOW).alias("partition_date"), "static_partition", "value",
-                               "n_readings", WINDOW)
+        latest = store.read(LATEST, LATEST_SCHEMA)
+        if windows:
+            latest = latest.where(in_windows(windows))
+        totals = feed_totals(latest, categories, feed, end_day)
         store.replace_windows(TOTALS, totals, TOTALS_SCHEMA, windows=windows)
     # Chosen before the batches are made: a choice within a batch would not reach the scan of the files.
     needed = stream.select("reading_id", "category", "event_time", "amount", "feed", "source", "ingested_at")
